@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from panelkit.functions.exact import exact_mean, rounded, rounded_mean
+from panelkit.operators.joins import join_null_safe
 from panelkit.operators.reshape import stack_indicators
 
 
@@ -158,9 +159,14 @@ def exact_median(df: DataFrame, keys: Sequence[str], indicators: Sequence[str])
         F.when((first_pos <= lo_pos) & (F.col("upto") >= lo_pos), F.col("value")).alias("lo_v"),
         F.when((first_pos <= hi_pos) & (F.col("upto") >= hi_pos), F.col("value")).alias("hi_v"),
     )
-    med = picks.groupBy(*part).agg(F.max("n").alias("n"), F.max("lo_v").alias("lo_v"), F.max("hi_v").alias("hi_v"))
+    med = picks.groupBy(*part).agg(F.max("lo_v").alias("lo_v"), F.max("hi_v").alias("hi_v"))
+    # Every (group, indicator) appears, n = 0 included, from one wide count.
+    totals = stack_indicators(
+        df.groupBy(*keys).agg(*[F.count(c).alias(f"n__{c}") for c in indicators]), keys, {"n": "n__{}"}, indicators
+    )
+    joined = join_null_safe(totals, med, part, "left")
     median = ((F.col("lo_v") + F.col("hi_v")) / F.lit(2)).cast(DecimalType(10, 3))
-    return med.select(*part, "n", median.alias("median_value"))
+    return joined.select(*part, "n", median.alias("median_value"))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], indicators: Sequence[str], fractions=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
