@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from panelkit.operators.joins import join_null_safe
+
 
 def _d(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast(DoubleType())
@@ -39,22 +41,34 @@ def pearson_from(prefix: str) -> Column:
 
 
 def correlation_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every column pair (a before b), per key group, in one pass."""
+    """Pearson correlation of every column pair (a before b), per key group, in one pass.
+
+    Each row yields one record per pair (the number of pairs is fixed by the
+    width, not the data); records with a missing value are dropped and the
+    rest are reduced by a partial aggregation in the scan's stage, so only one
+    set of co-moments per pair and group crosses the shuffle.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += pearson_aggs(a, b, f"p{i}_")
-    wide = df.groupBy(*keys).agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(a).alias("indicator_a"),
-            F.lit(b).alias("indicator_b"),
-            F.col(f"p{i}_n").alias("n"),
-            pearson_from(f"p{i}_").alias("correlation"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(*keys, F.inline(F.array(*entries)))
+    entries = F.array(*[F.struct(F.lit(i).alias("pair"), _d(a).alias("x"), _d(b).alias("y")) for i, (a, b) in enumerate(pairs)])
+    present = df.select(*keys, F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = present.groupBy(*keys, "pair").agg(
+        F.count(F.lit(1)).alias("m_n"),
+        F.covar_pop("x", "y").alias("m_cov"),
+        F.var_pop("x").alias("m_vx"),
+        F.var_pop("y").alias("m_vy"),
+    )
+    # Pairs never present together in a group still get a row (n = 0).
+    grid = df.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
+    joined = join_null_safe(grid, moments, [*keys, "pair"], "left")
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    return joined.select(
+        *keys,
+        F.element_at(names_a, F.col("pair") + 1).alias("indicator_a"),
+        F.element_at(names_b, F.col("pair") + 1).alias("indicator_b"),
+        F.coalesce(F.col("m_n"), F.lit(0)).cast("bigint").alias("n"),
+        pearson_from("m_").alias("correlation"),
+    )
 
 
 def least_squares_2(df: DataFrame, keys: Sequence[str], y: Column, x1: Column, x2: Column, names: tuple[str, str]) -> DataFrame:
