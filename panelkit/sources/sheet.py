@@ -35,13 +35,15 @@ def _text(c: str) -> Column:
 
 def _code(c: str) -> Column:
     t = trimmed(c)
-    return F.when(t.rlike(ASCII_DIGITS), F.expr(f"try_cast(regexp_replace(`{c}`, '^\\\\s+|\\\\s+$', '') AS BIGINT)"))
+    return F.when(t.rlike(ASCII_DIGITS), t.try_cast("bigint"))
 
 
 def _number(c: str) -> Column:
+    # Only the first three decimals decide rounding half away from zero to two
+    # places, so the cell is cut there before the cast: no early rounding.
     t = trimmed(c)
-    wide = F.expr(f"try_cast(regexp_replace(`{c}`, '^\\\\s+|\\\\s+$', '') AS DECIMAL(38,10))")
-    return F.when(t.rlike(PLAIN_NUMBER), F.round(wide, 2).try_cast(VALUE_TYPE))
+    cut = F.regexp_replace(t, r"^(-?[0-9]+(\.[0-9]{1,3})?)[0-9]*$", "$1")
+    return F.when(t.rlike(PLAIN_NUMBER), F.round(cut.try_cast("decimal(38,3)"), 2).try_cast(VALUE_TYPE))
 
 
 def is_header(columns: Sequence[str] = PANEL_COLUMNS) -> Column:
