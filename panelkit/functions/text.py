@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
 
@@ -24,7 +25,7 @@ def normal_name(s: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFKC", s).lower()).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normal_name_udf(names: pd.Series) -> pd.Series:
     return names.map(normal_name, na_action="ignore")
 
