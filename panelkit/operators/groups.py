@@ -180,11 +180,27 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], indicators: Sequence[st
     return long.select(*keys, "indicator", "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], entity: str, rsd: float = 0.0025) -> DataFrame:
-    """Row count and HyperLogLog++ estimate of distinct non-NULL entities per key group."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(entity, rsd).alias("districts_estimate")
+def approx_distinct(df: DataFrame, keys: Sequence[str], entity: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Row count and an estimate of distinct non-NULL entities per key group.
+
+    The estimate is HyperLogLog++ (fixed-size, mergeable registers; relative
+    standard error ``rsd``).  Groups estimated below ``exact_below`` are
+    counted exactly in a second, semi-joined pass: their distinct values are
+    few by construction, so the exact step stays small, while large groups
+    never ship their distinct values.  At ``rsd = 0.01`` a 5% error is more
+    than four standard errors away for the groups that keep the estimate.
+    """
+    est = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(entity, rsd).alias("__est")
+    )
+    small = est.where(F.col("__est") < exact_below).select(*keys)
+    exact = (
+        join_null_safe(df.select(*keys, entity), small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct(entity).alias("__exact"))
     )
+    joined = join_null_safe(est, exact, keys, "left")
+    return joined.select(*keys, "rows", F.coalesce(F.col("__exact"), F.col("__est")).alias("districts_estimate"))
 
 
 def rank_in_rounds(df: DataFrame, group: str, period: str, base: str, current: str, value: str) -> DataFrame:

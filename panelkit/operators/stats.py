@@ -43,29 +43,37 @@ def pearson_from(prefix: str) -> Column:
 def correlation_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every column pair (a before b), per key group, in one pass.
 
-    Each row yields one record per pair (the number of pairs is fixed by the
-    width, not the data); records with a missing value are dropped and the
-    rest are reduced by a partial aggregation in the scan's stage, so only one
-    set of co-moments per pair and group crosses the shuffle.
+    Each row yields one record per present pair of values (at most
+    ``w * (w - 1) / 2`` for ``w`` columns, fixed by the width, not the data)
+    through two small generators over the row's value array; the records are
+    reduced by a partial aggregation in the scan's stage, so only one set of
+    co-moments per pair and group crosses the shuffle.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    entries = F.array(*[F.struct(F.lit(i).alias("pair"), _d(a).alias("x"), _d(b).alias("y")) for i, (a, b) in enumerate(pairs)])
-    present = df.select(*keys, F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = present.groupBy(*keys, "pair").agg(
+    width = len(columns)
+    values = F.array(*[_d(c) for c in columns])
+    firsts = df.select(*keys, values.alias("__vals"), F.posexplode(values).alias("ia", "x")).where(F.col("x").isNotNull())
+    seconds = firsts.select(
+        *keys, "ia", "x", F.posexplode(F.slice("__vals", F.col("ia") + 2, F.lit(width))).alias("off", "y")
+    ).where(F.col("y").isNotNull())
+    moments = seconds.groupBy(*keys, "ia", (F.col("ia") + 1 + F.col("off")).alias("ib")).agg(
         F.count(F.lit(1)).alias("m_n"),
         F.covar_pop("x", "y").alias("m_cov"),
         F.var_pop("x").alias("m_vx"),
         F.var_pop("y").alias("m_vy"),
     )
-    # Pairs never present together in a group still get a row (n = 0).
-    grid = df.select(*keys).distinct().select(*keys, F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("pair"))
-    joined = join_null_safe(grid, moments, [*keys, "pair"], "left")
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    # Every pair gets a row per group, also when its values never meet (n = 0).
+    grid = (
+        df.select(*keys)
+        .distinct()
+        .select(*keys, F.explode(F.sequence(F.lit(0), F.lit(width - 2))).alias("ia"))
+        .select(*keys, "ia", F.explode(F.sequence(F.col("ia") + 1, F.lit(width - 1))).alias("ib"))
+    )
+    joined = join_null_safe(grid, moments, [*keys, "ia", "ib"], "left")
+    names = F.array(*[F.lit(c) for c in columns])
     return joined.select(
         *keys,
-        F.element_at(names_a, F.col("pair") + 1).alias("indicator_a"),
-        F.element_at(names_b, F.col("pair") + 1).alias("indicator_b"),
+        F.element_at(names, F.col("ia") + 1).alias("indicator_a"),
+        F.element_at(names, F.col("ib") + 1).alias("indicator_b"),
         F.coalesce(F.col("m_n"), F.lit(0)).cast("bigint").alias("n"),
         pearson_from("m_").alias("correlation"),
     )
