@@ -38,3 +38,28 @@ def read_sheet(spark: SparkSession, data_dir: str, name: str = "raw_sheet") -> D
 def read_catalog(spark: SparkSession, data_dir: str, name: str = "indicator_catalog") -> DataFrame:
     """Indicator metadata: column name, polarity, topic and valid range."""
     return read_table(spark, data_dir, name, CATALOG_SCHEMA)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as a file stream with a declared schema.
+
+    A folder is streamed file by file as files land in it; a single file is
+    picked out of its parent folder by name.  ``max_files_per_trigger`` bounds
+    the work of one micro-batch.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
