@@ -15,21 +15,22 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-_SPACES = re.compile(r"\s+")
-
 
 def normal_name(s: str | None) -> str | None:
     """NFKC, full lower case, outer white space removed, inner runs made one space."""
     if s is None:
         return None
-    return _SPACES.sub(" ", unicodedata.normalize("NFKC", s).lower()).strip()
+    return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", s).lower()).strip()
+
 
+def normalized_name(c: Column) -> Column:
+    """Column form of :func:`normal_name`, evaluated on Arrow batches."""
 
-@pandas_udf(StringType())
-def _normal_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(normal_name, na_action="ignore")
+    # Defined here so that it is shipped to the workers by value.
+    def normalize(names: pd.Series) -> pd.Series:
+        import re as re_
+        import unicodedata as ud
 
+        return names.map(lambda s: re_.sub(r"\s+", " ", ud.normalize("NFKC", s).lower()).strip(), na_action="ignore")
 
-def normalized_name(c: Column) -> Column:
-    """Column form of :func:`normal_name`."""
-    return _normal_name_udf(c)
+    return pandas_udf(normalize, StringType())(c)
