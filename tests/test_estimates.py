@@ -82,7 +82,7 @@ def test_name_variants_on_made_up_names(spark):
     from panelkit.functions.text import normalized_name
 
     # Made-up district names: composed and decomposed accents, odd spacing, case, full-width letters.
-    names = ["Belém", "Belém", " belém ", "Nova  Vila", "nova vila", "ＮＯＶＡ VILA", "Solo", None]
+    names = ["Bel\u00e9m", "Bele\u0301m", " bel\u00e9m ", "Nova  Vila", "nova vila", "\uff2e\uff2f\uff36\uff21 VILA", "Solo", None]
     df = spark.createDataFrame([(n,) for n in names], "district_name string")
     got = {r.normalized_name: (list(r.spellings), r.rows) for r in name_variants(df, "district_name", normalized_name).collect()}
     assert set(got) == {"belém", "nova vila"}
