@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from panelkit.operators.joins import join_null_safe
 
@@ -40,42 +40,117 @@ def pearson_from(prefix: str) -> Column:
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
-def correlation_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every column pair (a before b), per key group, in one pass.
+def _pair_moments_schema(df: DataFrame, keys: Sequence[str]) -> StructType:
+    fields = [*df.select(*keys).schema.fields, StructField("ia", IntegerType()), StructField("ib", IntegerType())]
+    fields.append(StructField("n", LongType()))
+    fields += [StructField(f, DoubleType()) for f in ("mx", "my", "m2x", "m2y", "cxy", "lox", "hix", "loy", "hiy")]
+    return StructType(fields)
+
 
-    Each row yields one record per present pair of values (at most
-    ``w * (w - 1) / 2`` for ``w`` columns, fixed by the width, not the data)
-    through two small generators over the row's value array; the records are
-    reduced by a partial aggregation in the scan's stage, so only one set of
-    co-moments per pair and group crosses the shuffle.
+def correlation_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every column pair (a before b), per key group, over rows where both are present.
+
+    Each task reduces its rows to co-moment matrices per key group with
+    matrix products (numpy on Arrow batches): for columns ``i`` and ``j``,
+    the count of rows where both are present, the mean and centred sum of
+    squares of ``i`` over those rows, the centred cross product, and the
+    minimum and maximum (an exact test for zero variance).  Batches are
+    merged in the task with the parallel-variance update, so a task emits one
+    row per pair and group.  Tasks are merged by Spark in two small
+    aggregations: the pooled mean first, then the centred sums around it.
+    Nothing scales with rows beyond the single scan, and a group holding most
+    rows is spread over all tasks.
     """
-    width = len(columns)
-    values = F.array(*[_d(c) for c in columns])
-    firsts = df.select(*keys, values.alias("__vals"), F.posexplode(values).alias("ia", "x")).where(F.col("x").isNotNull())
-    seconds = firsts.select(
-        *keys, "ia", "x", F.posexplode(F.slice("__vals", F.col("ia") + 2, F.lit(width))).alias("off", "y")
-    ).where(F.col("y").isNotNull())
-    moments = seconds.groupBy(*keys, "ia", (F.col("ia") + 1 + F.col("off")).alias("ib")).agg(
-        F.count(F.lit(1)).alias("m_n"),
-        F.covar_pop("x", "y").alias("m_cov"),
-        F.var_pop("x").alias("m_vx"),
-        F.var_pop("y").alias("m_vy"),
+    names = list(columns)
+    key_names = list(keys)
+    width = len(names)
+    schema = _pair_moments_schema(df, keys)
+
+    # Defined here so that it is shipped to the workers by value.
+    def task_moments(batches):
+        import numpy as np
+        import pandas as pd
+
+        def batch_state(x: np.ndarray):
+            present = ~np.isnan(x)
+            mask = present.astype(np.float64)
+            first = np.where(present.any(axis=0), x[present.argmax(axis=0), np.arange(width)], 0.0)
+            d = np.where(present, x - first, 0.0)
+            n = mask.T @ mask
+            s1 = d.T @ mask
+            s2 = (d * d).T @ mask
+            cross = d.T @ d
+            safe = np.where(n > 0, n, 1.0)
+            mean = np.where(n > 0, first[:, None] + s1 / safe, 0.0)
+            m2 = np.where(n > 0, s2 - s1 * s1 / safe, 0.0)
+            c = np.where(n > 0, cross - s1 * s1.T / safe, 0.0)
+            lo = np.empty((width, width))
+            hi = np.empty((width, width))
+            for j in range(width):
+                both = present & present[:, [j]]
+                lo[:, j] = np.where(both, x, np.inf).min(axis=0)
+                hi[:, j] = np.where(both, x, -np.inf).max(axis=0)
+            return [n, mean, m2, c, lo, hi]
+
+        def merge(a, b):
+            n1, mean1, m21, c1, lo1, hi1 = a
+            n2, mean2, m22, c2, lo2, hi2 = b
+            n = n1 + n2
+            safe = np.where(n > 0, n, 1.0)
+            delta = mean2 - mean1
+            w = n1 * n2 / safe
+            mean = mean1 + delta * n2 / safe
+            return [n, mean, m21 + m22 + delta * delta * w, c1 + c2 + delta * delta.T * w, np.minimum(lo1, lo2), np.maximum(hi1, hi2)]
+
+        states = {}
+        for pdf in batches:
+            for key, group in pdf.groupby(key_names, dropna=False, sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                key = tuple(None if isinstance(k, float) and np.isnan(k) else k for k in key)
+                x = group[names].to_numpy(dtype=np.float64, na_value=np.nan)
+                st = batch_state(x)
+                states[key] = merge(states[key], st) if key in states else st
+        ia, ib = np.triu_indices(width, 1)
+        for key, (n, mean, m2, c, lo, hi) in states.items():
+            out = {k: [v] * len(ia) for k, v in zip(key_names, key)}
+            out.update(
+                ia=ia.astype(np.int32), ib=ib.astype(np.int32), n=n[ia, ib].round().astype(np.int64),
+                mx=mean[ia, ib], my=mean[ib, ia], m2x=m2[ia, ib], m2y=m2[ib, ia], cxy=c[ia, ib],
+                lox=lo[ia, ib], hix=hi[ia, ib], loy=lo[ib, ia], hiy=hi[ib, ia],
+            )
+            yield pd.DataFrame(out)
+
+    values = df.select(*keys, *[_d(c).alias(c) for c in names])
+    part = values.mapInPandas(task_moments, schema)
+    pair = [*keys, "ia", "ib"]
+    pooled = part.groupBy(*pair).agg(
+        F.sum("n").alias("total"),
+        F.try_divide(F.sum(F.col("n") * F.col("mx")), F.sum("n")).alias("pool_x"),
+        F.try_divide(F.sum(F.col("n") * F.col("my")), F.sum("n")).alias("pool_y"),
+        F.min("lox").alias("lox"),
+        F.max("hix").alias("hix"),
+        F.min("loy").alias("loy"),
+        F.max("hiy").alias("hiy"),
     )
-    # Every pair gets a row per group, also when its values never meet (n = 0).
-    grid = (
-        df.select(*keys)
-        .distinct()
-        .select(*keys, F.explode(F.sequence(F.lit(0), F.lit(width - 2))).alias("ia"))
-        .select(*keys, "ia", F.explode(F.sequence(F.col("ia") + 1, F.lit(width - 1))).alias("ib"))
+    dx = F.col("mx") - F.col("pool_x")
+    dy = F.col("my") - F.col("pool_y")
+    live = F.col("n") > 0
+    centred = join_null_safe(part.select(*pair, "n", "mx", "my", "m2x", "m2y", "cxy"), pooled.select(*pair, "pool_x", "pool_y"), pair, "inner")
+    sums = centred.groupBy(*pair).agg(
+        F.sum(F.when(live, F.col("m2x") + F.col("n") * dx * dx).otherwise(0.0)).alias("sxx"),
+        F.sum(F.when(live, F.col("m2y") + F.col("n") * dy * dy).otherwise(0.0)).alias("syy"),
+        F.sum(F.when(live, F.col("cxy") + F.col("n") * dx * dy).otherwise(0.0)).alias("sxy"),
     )
-    joined = join_null_safe(grid, moments, [*keys, "ia", "ib"], "left")
-    names = F.array(*[F.lit(c) for c in columns])
+    joined = join_null_safe(pooled.select(*pair, "total", "lox", "hix", "loy", "hiy"), sums, pair, "inner")
+    varies = (F.col("total") >= 2) & (F.col("lox") < F.col("hix")) & (F.col("loy") < F.col("hiy"))
+    r = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    label = F.array(*[F.lit(c) for c in names])
     return joined.select(
         *keys,
-        F.element_at(names, F.col("ia") + 1).alias("indicator_a"),
-        F.element_at(names, F.col("ib") + 1).alias("indicator_b"),
-        F.coalesce(F.col("m_n"), F.lit(0)).cast("bigint").alias("n"),
-        pearson_from("m_").alias("correlation"),
+        F.element_at(label, F.col("ia") + 1).alias("indicator_a"),
+        F.element_at(label, F.col("ib") + 1).alias("indicator_b"),
+        F.col("total").cast("bigint").alias("n"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"),
     )
 
 
