@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from panelkit.operators.joins import join_null_safe
 
 
 def _d(c: Column | str) -> Column:
@@ -57,7 +56,8 @@ def correlation_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
     minimum and maximum (an exact test for zero variance).  Batches are
     merged in the task with the parallel-variance update, so a task emits one
     row per pair and group.  Tasks are merged by Spark in two small
-    aggregations: the pooled mean first, then the centred sums around it.
+    steps: a window gives each pair's pooled mean, then one aggregation
+    sums the centred moments around it.
     Nothing scales with rows beyond the single scan, and a group holding most
     rows is spread over all tasks.
     """
@@ -123,25 +123,28 @@ def correlation_pairs(df: DataFrame, keys: Sequence[str], columns: Sequence[str]
     values = df.select(*keys, *[_d(c).alias(c) for c in names])
     part = values.mapInPandas(task_moments, schema)
     pair = [*keys, "ia", "ib"]
-    pooled = part.groupBy(*pair).agg(
-        F.sum("n").alias("total"),
-        F.try_divide(F.sum(F.col("n") * F.col("mx")), F.sum("n")).alias("pool_x"),
-        F.try_divide(F.sum(F.col("n") * F.col("my")), F.sum("n")).alias("pool_y"),
-        F.min("lox").alias("lox"),
-        F.max("hix").alias("hix"),
-        F.min("loy").alias("loy"),
-        F.max("hiy").alias("hiy"),
+    # The pooled means come from a window over each pair's task rows (one per
+    # task that saw the group), so the task step runs once and the final
+    # aggregation reuses the window's partitioning.
+    w = Window.partitionBy(*pair)
+    with_pool = part.select(
+        "*",
+        F.try_divide(F.sum(F.col("n") * F.col("mx")).over(w), F.sum("n").over(w)).alias("pool_x"),
+        F.try_divide(F.sum(F.col("n") * F.col("my")).over(w), F.sum("n").over(w)).alias("pool_y"),
     )
     dx = F.col("mx") - F.col("pool_x")
     dy = F.col("my") - F.col("pool_y")
     live = F.col("n") > 0
-    centred = join_null_safe(part.select(*pair, "n", "mx", "my", "m2x", "m2y", "cxy"), pooled.select(*pair, "pool_x", "pool_y"), pair, "inner")
-    sums = centred.groupBy(*pair).agg(
+    joined = with_pool.groupBy(*pair).agg(
+        F.sum("n").alias("total"),
         F.sum(F.when(live, F.col("m2x") + F.col("n") * dx * dx).otherwise(0.0)).alias("sxx"),
         F.sum(F.when(live, F.col("m2y") + F.col("n") * dy * dy).otherwise(0.0)).alias("syy"),
         F.sum(F.when(live, F.col("cxy") + F.col("n") * dx * dy).otherwise(0.0)).alias("sxy"),
+        F.min("lox").alias("lox"),
+        F.max("hix").alias("hix"),
+        F.min("loy").alias("loy"),
+        F.max("hiy").alias("hiy"),
     )
-    joined = join_null_safe(pooled.select(*pair, "total", "lox", "hix", "loy", "hiy"), sums, pair, "inner")
     varies = (F.col("total") >= 2) & (F.col("lox") < F.col("hix")) & (F.col("loy") < F.col("hiy"))
     r = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
     label = F.array(*[F.lit(c) for c in names])
