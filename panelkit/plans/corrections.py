@@ -137,3 +137,29 @@ def revised_group_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REVISED_GROUP_SNAPSHOT_SQL = _snapshot_sql(f"({_merge_sql()})")
 
+
+
+def revision_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch of the correction feed: volume, redeliveries and how late its new messages arrived.
+
+    Shows whether a feed source is resending old messages and how long
+    corrections wait between being made and first reaching the panel.
+    """
+    return rev.delivery_lag(feed(spark, data_dir))
+
+
+REVISION_DELIVERY_LAG_SQL = """
+WITH f AS (SELECT revision_id, MIN(received_at) AS first_rx FROM panel_revisions GROUP BY revision_id),
+r AS (SELECT p.batch_id, p.revision_id, p.revised_at, p.received_at, f.first_rx
+      FROM panel_revisions p JOIN f ON p.revision_id = f.revision_id),
+b AS (SELECT batch_id, COUNT(*) AS deliveries, COUNT(DISTINCT revision_id) AS messages,
+             COUNT(*) FILTER (WHERE received_at > first_rx) AS redelivered FROM r GROUP BY batch_id),
+x AS (SELECT batch_id, COUNT(*) AS first_deliveries,
+             AVG(epoch_us(received_at) - epoch_us(revised_at)) / 1e6 AS mean_lag_seconds,
+             MAX(epoch_us(received_at) - epoch_us(revised_at)) / 1e6 AS max_lag_seconds,
+             COUNT(*) FILTER (WHERE received_at > revised_at + INTERVAL 24 HOUR) AS late_messages
+      FROM (SELECT DISTINCT batch_id, revision_id, revised_at, received_at FROM r WHERE received_at = first_rx) GROUP BY batch_id)
+SELECT b.batch_id, b.deliveries, b.messages, COALESCE(x.first_deliveries, 0) AS first_deliveries, b.redelivered,
+       x.mean_lag_seconds, x.max_lag_seconds, COALESCE(x.late_messages, 0) AS late_messages
+FROM b LEFT JOIN x ON b.batch_id = x.batch_id
+"""
