@@ -39,7 +39,7 @@ class BytePairs:
             self.tokens[i] = bytes(letters[c] for c in word) if word not in self.special else word.encode()
         for word, i in self.special.items():
             self.tokens[i] = word.encode()
-        self.of_byte = np.zeros(256, np.int64)
+        self.of_byte = np.zeros(256, np.int32)
         for letter, b in letters.items():
             self.of_byte[b] = vocabulary[letter]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
@@ -52,7 +52,7 @@ class BytePairs:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merge rule, or the number of rules if it has none."""
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.rank_order[at], len(self.pairs))
 
@@ -66,12 +66,12 @@ class BytePairs:
         size = np.array([len(w) for w in words], np.int64)
         symbol = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
         n, none = len(symbol), len(self.pairs)
-        word = np.repeat(np.arange(len(words)), size)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         ends = np.cumsum(size)[size > 0]
         after[ends - 1] = n  # past the last symbol of a word
         before[np.r_[0, ends[:-1]] if len(ends) else ends] = n
-        symbol, after, before = np.r_[symbol, -1], np.r_[after, n], np.r_[before, n]
+        # One place past the end stands for "none"; it keeps symbol -1, which no pair has.
+        symbol, after, before = (np.append(x, np.int32(y)) for x, y in ((symbol, -1), (after, n), (before, n)))
         index: dict[int, list[np.ndarray]] = defaultdict(list)
         active: list[int] = []
 
@@ -89,7 +89,8 @@ class BytePairs:
                     heapq.heappush(active, r)
                 index[r].append(at[start:stop])
 
-        add(np.arange(n))
+        for start in range(0, n, 1 << 18):
+            add(np.arange(start, min(n, start + (1 << 18)), dtype=np.int32))
         while active:
             r = heapq.heappop(active)
             at = np.concatenate(found) if len(found := index.pop(r)) > 1 else found[0]
@@ -109,7 +110,7 @@ class BytePairs:
             before[n] = n
             add(np.r_[before[at], at])
         left = np.flatnonzero(symbol[:n] >= 0)
-        return symbol[left], np.bincount(word[left], minlength=len(words))
+        return symbol[left], np.diff(np.searchsorted(left, np.r_[0, np.cumsum(size)]))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and the number of tokens of each."""
@@ -157,7 +158,7 @@ def encoded(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary()
-        for batch in pieces(batches, "text", 8 << 20):
+        for batch in pieces(batches, "text"):
             ids, count = coder.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum(count)
             for first in range(0, batch.num_rows, 512):  # decoded texts of few documents at a time

@@ -37,7 +37,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         known = [self.odds[f] for f in features(word) if f in self.odds]
         score = max(known, key=lambda x: x[1])[0] if known else DRIFT
-        if len(self) < 1_000_000:  # the rest is computed each time
+        if len(self) < 300_000:  # the rest is computed each time
             self[word] = score
         return score
 
