@@ -12,6 +12,8 @@ from panelkit.llm.common import materialised, running_total
 
 #: Exponents that one pass over the source table tries; each pass narrows the interval so many times.
 TRIES = 16
+#: Sources whose plan is sent to every task, and the parts of a source when there are more.
+MOST_SENT, SALTS = 100_000, 64
 
 
 def has_words(text: str) -> Column:
@@ -75,6 +77,20 @@ def temperature_weights(sizes: DataFrame, most_repeats: float, target_entropy: f
     return Mixture(high, entropy, repeats, sizes.select("source", "tokens", weight.alias("weight"), (weight * F.lit(float(drawn)) / F.col("tokens")).alias("repeats")))
 
 
+def _joined(documents: DataFrame, plan: DataFrame, source_column: str, key: Column) -> DataFrame:
+    """Add each source's row of ``plan`` to its documents, without dealing texts out by source where possible.
+
+    Up to ``MOST_SENT`` sources, a few megabytes, the plan goes to every task.
+    Beyond, both sides are salted, so that a large source spreads over many tasks.
+    """
+    if plan.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        return documents.join(F.broadcast(plan), documents[source_column].eqNullSafe(plan["_source"]), "left")
+    plan = plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = documents.withColumn("_part", F.pmod(key, F.lit(SALTS)).cast("int"))
+    same = salted[source_column].eqNullSafe(plan["_source"]) & (salted["_part"] == plan["_salt"])
+    return salted.join(plan, same, "left").drop("_part", "_salt")
+
+
 def mixed_sources(documents: DataFrame, most_repeats: float = 1.5, target_entropy: float | None = None, budget: float | None = None, seed: int = 0, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
     """``documents`` as a training mixture, plus ``epoch`` and ``block``.
 
@@ -100,7 +116,7 @@ def mixed_sources(documents: DataFrame, most_repeats: float = 1.5, target_entrop
     order = F.col("_key").bitwiseXOR(F.lit(-(1 << 63)))
     last = placed.join(parts, placed["source"].eqNullSafe(parts["_source"])).filter("_before + tokens <= _rest").groupBy("_source").agg(F.max(order).alias("_last"))
     plan = parts.join(last.withColumnRenamed("_source", "_of"), F.col("_source").eqNullSafe(F.col("_of")), "left").drop("_of", "_rest")
-    joined = documents.join(plan, documents[source_column].eqNullSafe(plan["_source"]), "left")
+    joined = _joined(documents, materialised(plan), source_column, key)
     extra = key.bitwiseXOR(F.lit(-(1 << 63))) <= F.coalesce("_last", F.lit(-(1 << 63)))
     copies = F.when(has_words(text_column), F.coalesce(F.col("_whole") + extra.cast("int"), F.lit(1))).otherwise(1).cast("int")
     out = joined.withColumn("epoch", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
