@@ -54,6 +54,13 @@ def test_mixture_has_the_planned_copies(spark):
     assert abs(sum(len(r["text"].split()) for r in half) - sum(once.values()) / 4) < 90
 
 
+def test_many_sources_give_the_same_mixture(spark, monkeypatch):
+    rows = documents(spark, [" ".join(words(i, 20)) for i in range(90)]).withColumn("source", F.expr("if(doc_id < 60, 'big', nullif(concat('s', doc_id % 3), 's0'))"))
+    sent = sorted(tuple(r) for r in mixed_sources(rows).select("doc_id", "epoch").collect())
+    monkeypatch.setattr("panelkit.llm.source_mixing.MOST_SENT", 1)
+    assert sorted(tuple(r) for r in mixed_sources(rows).select("doc_id", "epoch").collect()) == sent
+
+
 def test_mixture_of_odd_rows(spark):
     rows = documents(spark, odd_texts(), repeat=True).withColumn("epoch", F.lit("clash"))
     copies = Counter(r["doc_id"] for r in mixed_sources(rows).collect())
