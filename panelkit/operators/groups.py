@@ -127,46 +127,23 @@ def dispersion(df: DataFrame, keys: Sequence[str], indicators: Sequence[str]) ->
     return long.select(*keys, "indicator", "n", "mean_value", sd.alias("stddev_value"), cv.alias("cv"))
 
 
-def value_counts_long(df: DataFrame, keys: Sequence[str], indicators: Sequence[str]) -> DataFrame:
-    """Rows per key group, indicator and distinct non-NULL value.
+def exact_median(df: DataFrame, keys: Sequence[str], indicators: Sequence[str]) -> DataFrame:
+    """Exact median per key group and indicator, from running counts over distinct values.
 
     The number of distinct values of a percentage is bounded by its domain, so
-    this table stays small however many rows a group has.
+    the counts stay few however many rows a group has.  NULL is a value with
+    count 0, which keeps groups without any value.
     """
-    long = stack_indicators(df, keys, {"value": "{}"}, indicators).where(F.col("value").isNotNull())
-    return long.groupBy(*keys, "indicator", "value").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-def exact_median(df: DataFrame, keys: Sequence[str], indicators: Sequence[str]) -> DataFrame:
-    """Exact median per key group and indicator, from running counts over distinct values."""
-    counts = value_counts_long(df, keys, indicators)
     part = [*keys, "indicator"]
+    long = stack_indicators(df, keys, {"value": "{}"}, indicators)
+    counts = long.groupBy(*part, "value").agg(F.count("value").alias("cnt"))
     w = Window.partitionBy(*part).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = counts.select(
-        *part,
-        "value",
-        "cnt",
-        F.sum("cnt").over(w).alias("upto"),
-        F.sum("cnt").over(Window.partitionBy(*part)).alias("n"),
-    )
+    running = counts.select(*part, "value", "cnt", F.sum("cnt").over(w).alias("upto"), F.sum("cnt").over(Window.partitionBy(*part)).alias("n"))
     # 1-based positions of the two middle values (equal when n is odd).
-    lo_pos = F.floor((F.col("n") + 1) / 2)
-    hi_pos = F.floor(F.col("n") / 2) + 1
-    first_pos = F.col("upto") - F.col("cnt") + 1
-    picks = running.select(
-        *part,
-        "n",
-        F.when((first_pos <= lo_pos) & (F.col("upto") >= lo_pos), F.col("value")).alias("lo_v"),
-        F.when((first_pos <= hi_pos) & (F.col("upto") >= hi_pos), F.col("value")).alias("hi_v"),
-    )
-    med = picks.groupBy(*part).agg(F.max("lo_v").alias("lo_v"), F.max("hi_v").alias("hi_v"))
-    # Every (group, indicator) appears, n = 0 included, from one wide count.
-    totals = stack_indicators(
-        df.groupBy(*keys).agg(*[F.count(c).alias(f"n__{c}") for c in indicators]), keys, {"n": "n__{}"}, indicators
-    )
-    joined = join_null_safe(totals, med, part, "left")
-    median = ((F.col("lo_v") + F.col("hi_v")) / F.lit(2)).cast(DecimalType(10, 3))
-    return joined.select(*part, "n", median.alias("median_value"))
+    lo_pos, hi_pos = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    holds = lambda pos: F.when((F.col("upto") - F.col("cnt") < pos) & (F.col("upto") >= pos), F.col("value"))
+    median = ((F.max(holds(lo_pos)) + F.max(holds(hi_pos))) / F.lit(2)).cast(DecimalType(10, 3))
+    return running.groupBy(*part).agg(F.max("n").alias("n"), median.alias("median_value"))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], indicators: Sequence[str], fractions=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
@@ -180,27 +157,15 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], indicators: Sequence[st
     return long.select(*keys, "indicator", "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], entity: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, keys: Sequence[str], entity: str, log_size: int = 16) -> DataFrame:
     """Row count and an estimate of distinct non-NULL entities per key group.
 
-    The estimate is HyperLogLog++ (fixed-size, mergeable registers; relative
-    standard error ``rsd``).  Groups estimated below ``exact_below`` are
-    counted exactly in a second, semi-joined pass: their distinct values are
-    few by construction, so the exact step stays small, while large groups
-    never ship their distinct values.  At ``rsd = 0.01`` a 5% error is more
-    than four standard errors away for the groups that keep the estimate.
+    One theta sketch per group, merged over tasks in one pass.  It keeps up to
+    ``2 ** log_size`` hashes, so smaller groups are counted exactly and the
+    relative standard error of larger ones is below 0.5%.
     """
-    est = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(entity, rsd).alias("__est")
-    )
-    small = est.where(F.col("__est") < exact_below).select(*keys)
-    exact = (
-        join_null_safe(df.select(*keys, entity), small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(entity).alias("__exact"))
-    )
-    joined = join_null_safe(est, exact, keys, "left")
-    return joined.select(*keys, "rows", F.coalesce(F.col("__exact"), F.col("__est")).alias("districts_estimate"))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(entity, log_size))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(estimate, F.lit(0)).cast("long").alias("districts_estimate"))
 
 
 def rank_in_rounds(df: DataFrame, group: str, period: str, base: str, current: str, value: str) -> DataFrame:

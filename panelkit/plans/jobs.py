@@ -3,9 +3,9 @@
 Each ``publish_*`` function takes its input DataFrames and an output root and
 returns the published tables read back.  Each ``*_job`` function takes
 ``(spark, data_dir)``, reads the inputs, publishes under the cluster's shared
-folder (``spark.checkpoint.dir``) and returns the job's main table.  Outputs
-are fingerprinted by their inputs (see ``panelkit.plans.publish``), so a rerun
-with the same inputs changes nothing.
+folder (``spark.checkpoint.dir``) and returns the job's main table.  Every call
+computes its result from the current input and publishes it as a new attempt
+(see ``panelkit.plans.publish``).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from panelkit.operators.reshape import pivot_rounds, unpivot_panel
 from panelkit.operators.scoring import weighted_rows
 from panelkit.plans.health import AMENITY_WEIGHTS, BASE, CURRENT, panel
 from panelkit.plans.profiles import quality_gate
-from panelkit.plans.publish import Table, input_fingerprint, publish, read_published
+from panelkit.plans.publish import Table, computed_once, publish, read_published
 from panelkit.plans.sheets import sheet_winners
 from panelkit.schema import CODE, DISTRICT, INDICATORS, PANEL_COLUMNS, PANEL_SCHEMA, STATE, VALUE_TYPE, YEAR
 from panelkit.session import shared_work_dir
@@ -41,13 +41,13 @@ def _published(spark: SparkSession, paths: dict[str, str], tables: dict[str, Tab
 
 def publish_sheet_ingest(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
     """Type delivered lines; publish accepted lines by round, rejected lines with a reason, NULLed-cell counts."""
-    typed = type_sheet(raw)
-    tables = {
-        "lines": Table(accepted_lines(typed), [YEAR], LINE_COLUMNS, LINE_SCHEMA),
-        "quarantine": Table(rejected_lines(typed).select("source_file", "line_no", "reject_reason", *PANEL_COLUMNS)),
-        "nulled_cells": Table(null_cell_counts(raw, typed)),
-    }
-    paths = publish(spark, root, "sheet_ingest", input_fingerprint(spark, [raw]), tables)
+    with computed_once(type_sheet(raw)) as typed:
+        tables = {
+            "lines": Table(accepted_lines(typed), [YEAR], LINE_COLUMNS, LINE_SCHEMA),
+            "quarantine": Table(rejected_lines(typed).select("source_file", "line_no", "reject_reason", *PANEL_COLUMNS)),
+            "nulled_cells": Table(null_cell_counts(raw, typed)),
+        }
+        paths = publish(spark, root, "sheet_ingest", tables)
     return _published(spark, paths, tables)
 
 
@@ -58,13 +58,13 @@ def sheet_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_revision_merge(spark: SparkSession, panel_df: DataFrame, feed_df: DataFrame, root: str) -> dict[str, DataFrame]:
     """Apply the correction feed; publish the corrected panel, the cell sources and the quarantine."""
-    winners = rev.cell_winners(rev.usable_revisions(feed_df))
-    tables = {
-        "corrected_panel": Table(rev.apply_winners(panel_df, winners), (), PANEL_COLUMNS, PANEL_SCHEMA),
-        "cell_sources": Table(winners.select(CODE, YEAR, "indicator", "revision_id", "revised_at", "value", "revision_count")),
-        "quarantine": Table(rev.unusable_revisions(feed_df, panel_df)),
-    }
-    paths = publish(spark, root, "revision_merge", input_fingerprint(spark, [panel_df, feed_df]), tables)
+    with computed_once(rev.cell_winners(rev.usable_revisions(feed_df))) as winners:
+        tables = {
+            "corrected_panel": Table(rev.apply_winners(panel_df, winners), (), PANEL_COLUMNS, PANEL_SCHEMA),
+            "cell_sources": Table(winners.select(CODE, YEAR, "indicator", "revision_id", "revised_at", "value", "revision_count")),
+            "quarantine": Table(rev.unusable_revisions(feed_df, panel_df)),
+        }
+        paths = publish(spark, root, "revision_merge", tables)
     return _published(spark, paths, tables)
 
 
@@ -89,7 +89,7 @@ def publish_sheet_upsert(spark: SparkSession, panel_df: DataFrame, raw: DataFram
         "merged_panel": Table(merged, (), PANEL_COLUMNS, PANEL_SCHEMA),
         "key_counts": Table(counts),
     }
-    paths = publish(spark, root, "sheet_upsert", input_fingerprint(spark, [panel_df, raw]), tables)
+    paths = publish(spark, root, "sheet_upsert", tables)
     return _published(spark, paths, tables)
 
 
@@ -100,16 +100,16 @@ def sheet_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_quality_gate(spark: SparkSession, panel_df: DataFrame, root: str) -> dict[str, DataFrame]:
     """Publish one clean row per (district, round) by round, the quarantined rows with reasons, counts per reason."""
-    gated = quality_gate(panel_df)
-    quarantined = gated.where(F.col("reason").isNotNull())
-    tables = {
-        "clean": Table(gated.where(F.col("reason").isNull()).select(*PANEL_COLUMNS), [YEAR], PANEL_COLUMNS, PANEL_SCHEMA),
-        "quarantine": Table(quarantined.select("reason", "copies", *PANEL_COLUMNS)),
-        "reason_counts": Table(
-            quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("rows"))
-        ),
-    }
-    paths = publish(spark, root, "quality_gate", input_fingerprint(spark, [panel_df]), tables)
+    with computed_once(quality_gate(panel_df)) as gated:
+        quarantined = gated.where(F.col("reason").isNotNull())
+        tables = {
+            "clean": Table(gated.where(F.col("reason").isNull()).select(*PANEL_COLUMNS), [YEAR], PANEL_COLUMNS, PANEL_SCHEMA),
+            "quarantine": Table(quarantined.select("reason", "copies", *PANEL_COLUMNS)),
+            "reason_counts": Table(
+                quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").alias("rows"))
+            ),
+        }
+        paths = publish(spark, root, "quality_gate", tables)
     return _published(spark, paths, tables)
 
 
@@ -125,7 +125,7 @@ def publish_weighted_index(spark: SparkSession, panel_df: DataFrame, root: str)
     """Publish every row's amenity score, partitioned by round (other labels under ``other``)."""
     scored = weighted_rows(panel_df, AMENITY_WEIGHTS, [YEAR, STATE, DISTRICT, CODE], "infrastructure_score")
     tables = {"scored": Table(scored.withColumn("round_part", round_partition()), ["round_part"], SCORED_COLUMNS)}
-    paths = publish(spark, root, "weighted_index", input_fingerprint(spark, [panel_df]), tables)
+    paths = publish(spark, root, "weighted_index", tables)
     return _published(spark, paths, tables)
 
 
@@ -144,7 +144,7 @@ def publish_long_panel(spark: SparkSession, panel_df: DataFrame, root: str) -> d
     """Publish the panel in long form, partitioned by indicator."""
     long = unpivot_panel(panel_df, [YEAR, STATE, DISTRICT, CODE], INDICATORS)
     tables = {"long": Table(long, ["indicator"], LONG_COLUMNS, LONG_SCHEMA)}
-    paths = publish(spark, root, "long_panel", input_fingerprint(spark, [panel_df]), tables)
+    paths = publish(spark, root, "long_panel", tables)
     return _published(spark, paths, tables)
 
 
@@ -157,7 +157,7 @@ def publish_round_pivot(spark: SparkSession, panel_df: DataFrame, root: str) ->
     """Publish one wide row per district with base and current values side by side."""
     wide = pivot_rounds(panel_df, CODE, YEAR, {BASE: "2014", CURRENT: "2019"}, INDICATORS, [STATE, DISTRICT], prefer_suffix="2019")
     tables = {"wide": Table(wide)}
-    paths = publish(spark, root, "round_pivot", input_fingerprint(spark, [panel_df]), tables)
+    paths = publish(spark, root, "round_pivot", tables)
     return _published(spark, paths, tables)
 
 
@@ -169,7 +169,7 @@ def round_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_feed_dedup(spark: SparkSession, feed_df: DataFrame, root: str) -> dict[str, DataFrame]:
     """Publish the correction feed reduced to one row per message."""
     tables = {"messages": Table(rev.dedup_messages(feed_df))}
-    paths = publish(spark, root, "feed_dedup", input_fingerprint(spark, [feed_df]), tables)
+    paths = publish(spark, root, "feed_dedup", tables)
     return _published(spark, paths, tables)
 
 

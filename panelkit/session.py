@@ -11,6 +11,7 @@ def build_session(master: str | None = None, app_name: str = "panelkit", shuffle
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions, so a state or district holding a
     large share of rows does not pin one task.  Timestamps are read in UTC.
+    Streams keep their state in RocksDB, outside the executors' heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "panelkit", shuffle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -1,14 +1,15 @@
-"""Publishing jobs: the published table equals its report's SQL, and a rerun changes nothing."""
+"""Publishing jobs: the published table equals its report's SQL and follows the current input."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import compare_report
 from panelkit.plans import corrections, districts, jobs, profiles, sheets
-from panelkit.plans.publish import input_fingerprint
+from panelkit.plans.publish import published_attempt
 from panelkit.sources.tables import read_revisions
 
 JOBS = {
@@ -31,16 +32,17 @@ def test_published_table_equals_sql(spark, data_root, tables, name):
     assert ok, msg
 
 
-def test_rerun_reuses_the_published_attempt(spark, data_root, scratch):
-    data_dir = os.path.join(data_root, "sf0.001")
-    feed = read_revisions(spark, data_dir)
-    first = jobs.publish_feed_dedup(spark, feed, scratch)["messages"].inputFiles()
-    again = jobs.publish_feed_dedup(spark, read_revisions(spark, data_dir), scratch)["messages"].inputFiles()
-    assert sorted(first) == sorted(again)
-    fp = input_fingerprint(spark, [feed])
-    assert all(f"/feed_dedup/{fp}/" in f for f in first)
-    attempts = [d for d in os.listdir(os.path.join(scratch, "feed_dedup", fp)) if not d.startswith("_")]
-    assert len(attempts) == 1
+def test_a_replaced_input_file_gives_a_new_result(spark, data_root, scratch):
+    """Also where the new file has the size and modification time of the old one."""
+    path = os.path.join(scratch, "panel_revisions.parquet")
+    for value in ("11.00", "22.00"):
+        row = read_revisions(spark, os.path.join(data_root, "sf0.001")).limit(1).withColumn("value", F.lit(value).cast("decimal(9,2)"))
+        row.coalesce(1).write.mode("overwrite").parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (0, 0))
+        published = jobs.publish_feed_dedup(spark, read_revisions(spark, scratch), scratch)["messages"]
+        assert [str(r.value) for r in published.collect()] == [value]
+        assert f"/feed_dedup/{published_attempt(spark, scratch, 'feed_dedup')}/" in published.inputFiles()[0]
 
 
 def test_ingest_quarantines_with_reasons(spark, data_root, scratch):
