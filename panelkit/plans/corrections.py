@@ -163,3 +163,18 @@ SELECT b.batch_id, b.deliveries, b.messages, COALESCE(x.first_deliveries, 0) AS
        x.mean_lag_seconds, x.max_lag_seconds, COALESCE(x.late_messages, 0) AS late_messages
 FROM b LEFT JOIN x ON b.batch_id = x.batch_id
 """
+
+
+def revision_cell_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cell was revised and how soon its revisions were superseded, to find unstable sources."""
+    return rev.cell_churn(rev.usable_revisions(feed(spark, data_dir)))
+
+
+REVISION_CELL_CHURN_SQL = f"""
+WITH n AS (SELECT *, LEAD(revised_at) OVER (PARTITION BY district_code, year, name ORDER BY revised_at, revision_id) AS next_at
+           FROM {_usable_sql()}),
+c AS (SELECT district_code, year, name AS indicator, COUNT(*) AS revisions,
+             COUNT(*) FILTER (WHERE next_at <= revised_at + INTERVAL 24 HOUR) AS superseded_within_day
+      FROM n GROUP BY ALL)
+SELECT *, RANK() OVER (ORDER BY revisions DESC) AS churn_rank FROM c
+"""
