@@ -23,7 +23,8 @@ from panelkit.plans.publish import Table, computed_once, publish, read_published
 from panelkit.plans.sheets import sheet_winners
 from panelkit.schema import CODE, DISTRICT, INDICATORS, PANEL_COLUMNS, PANEL_SCHEMA, STATE, VALUE_TYPE, YEAR
 from panelkit.session import shared_work_dir
-from panelkit.sources.sheet import accepted_lines, null_cell_counts, rejected_lines, type_sheet
+from panelkit.sources.delivered import read_delivered
+from panelkit.sources.sheet import accepted_lines, filled_cells, null_cell_counts, rejected_lines, type_lines, type_sheet
 from panelkit.sources.tables import read_revisions, read_sheet
 
 LINE_COLUMNS = ["source_file", "line_no", *PANEL_COLUMNS]
@@ -41,11 +42,11 @@ def _published(spark: SparkSession, paths: dict[str, str], tables: dict[str, Tab
 
 def publish_sheet_ingest(spark: SparkSession, raw: DataFrame, root: str) -> dict[str, DataFrame]:
     """Type delivered lines; publish accepted lines by round, rejected lines with a reason, NULLed-cell counts."""
-    with computed_once(type_sheet(raw)) as typed:
+    with computed_once(type_sheet(raw, [filled_cells().alias("filled")])) as typed:
         tables = {
-            "lines": Table(accepted_lines(typed), [YEAR], LINE_COLUMNS, LINE_SCHEMA),
+            "lines": Table(accepted_lines(typed).drop("filled"), [YEAR], LINE_COLUMNS, LINE_SCHEMA),
             "quarantine": Table(rejected_lines(typed).select("source_file", "line_no", "reject_reason", *PANEL_COLUMNS)),
-            "nulled_cells": Table(null_cell_counts(raw, typed)),
+            "nulled_cells": Table(null_cell_counts(typed)),
         }
         paths = publish(spark, root, "sheet_ingest", tables)
     return _published(spark, paths, tables)
@@ -176,3 +177,20 @@ def publish_feed_dedup(spark: SparkSession, feed_df: DataFrame, root: str) -> di
 def feed_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the deduplicated correction feed."""
     return publish_feed_dedup(spark, read_revisions(spark, data_dir), shared_work_dir(spark))["messages"]
+
+
+def load_delivered_files(spark: SparkSession, folder: str, root: str, table: str) -> DataFrame:
+    """Type a folder of delivered CSV files and save the accepted lines as the named table ``table``.
+
+    Rejected lines are published beside them with their reason.  The table
+    points to the newest load; a load that fails leaves it as it was, and
+    the files of earlier loads stay.
+    """
+    with computed_once(type_lines(read_delivered(spark, folder), ["source_file"])) as typed:
+        tables = {"lines": Table(accepted_lines(typed)), "quarantine": Table(rejected_lines(typed))}
+        paths = publish(spark, root, "delivered_files", tables)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{paths['lines']}'")
+    else:
+        spark.catalog.createTable(table, path=paths["lines"], source="parquet", schema=typed.drop("reject_reason").schema)
+    return spark.table(table)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import normalized_name
 from panelkit.plans.health import BASE, CURRENT, panel
-from panelkit.schema import CODE, DIMENSIONS, INDICATORS, PANEL_COLUMNS, YEAR
+from panelkit.schema import CODE, DIMENSIONS, DISTRICT, INDICATORS, PANEL_COLUMNS, STATE, YEAR
 from panelkit.sources.sheet import accepted_lines, sheet_cell_kinds, type_sheet
 from panelkit.sources.tables import read_sheet
 
@@ -142,3 +143,38 @@ SELECT p.* FROM district_panel p WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.distr
 UNION ALL
 SELECT {", ".join(PANEL_COLUMNS)} FROM w
 """
+
+
+def recovered_codes(raw: DataFrame, panel_df: DataFrame) -> DataFrame:
+    """The district of each line whose code alone is unusable, found by state and district name.
+
+    Names compare in normal form.  Digits in the code cell, as in ``D1234``,
+    must equal the candidate's code.  The panel is reduced to one row per pair
+    of names before the join, so common names multiply nothing.
+    """
+    names = [normalized_name(F.col(STATE)).alias("state"), normalized_name(F.col(DISTRICT)).alias("district")]
+    digits = F.regexp_replace(CODE, "[^0-9]", "").alias("digits")
+    lines = type_sheet(raw, [digits]).where(F.col(CODE).isNull() & F.col(YEAR).isin(BASE, CURRENT))
+    lines = lines.select("source_file", "line_no", YEAR, STATE, DISTRICT, "digits", *names)
+    districts = panel_df.where(F.col(CODE).isNotNull()).select(STATE, DISTRICT, CODE).distinct()
+    known = districts.select(*names, F.col(CODE).alias("code")).where((F.col("state") != "") & (F.col("district") != "")).distinct()
+    by_name = known.groupBy("state", "district").agg(F.count("code").alias("namesakes"), F.min("code").alias("first_code"))
+    numbered = lines.withColumn("code", F.col("digits").try_cast("bigint"))
+    found = numbered.join(by_name, ["state", "district"], "left").join(known.withColumn("same", F.lit(1)), ["state", "district", "code"], "left")
+    has_digits = F.coalesce(F.col("digits") != "", F.lit(False))
+    candidates = F.coalesce(F.when(has_digits, F.col("same")).otherwise(F.col("namesakes")), F.lit(0)).cast("long")
+    return found.withColumn("candidates", candidates).select(
+        "source_file",
+        "line_no",
+        YEAR,
+        STATE,
+        DISTRICT,
+        "candidates",
+        F.when(F.col("candidates") == 1, F.when(has_digits, F.col("code")).otherwise(F.col("first_code"))).alias(CODE),
+        F.when(F.col("candidates") == 1, "matched").when(F.col("candidates") > 1, "ambiguous").otherwise("unmatched").alias("status"),
+    )
+
+
+def sheet_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts of delivered lines that were rejected for their code alone."""
+    return recovered_codes(read_sheet(spark, data_dir), panel(spark, data_dir))

@@ -55,24 +55,32 @@ def is_header(columns: Sequence[str] = PANEL_COLUMNS) -> Column:
     return cond
 
 
-def type_sheet(raw: DataFrame, rounds: Sequence[str] = (BASE_ROUND, CURRENT_ROUND)) -> DataFrame:
-    """Typed lines of delivered files, one per distinct ``(source_file, line_no)``.
+def type_lines(lines: DataFrame, keep: Sequence[str | Column], rounds: Sequence[str] = (BASE_ROUND, CURRENT_ROUND)) -> DataFrame:
+    """Typed form of every line that isn't a header copy: ``keep``, the 26 panel columns, reject_reason.
 
-    Header copies are dropped.  ``reject_reason`` is NULL for an accepted line,
-    else ``null_code`` or ``bad_year``.  Columns: source_file, line_no, the 26
-    panel columns, reject_reason.
+    ``reject_reason`` is NULL for an accepted line, else ``null_code`` or
+    ``bad_year``.  ``keep`` may hold expressions over the cells as delivered.
     """
-    lines = raw.dropDuplicates(["source_file", "line_no"]).where(~is_header())
-    typed = lines.select(
-        "source_file",
-        "line_no",
-        *[_text(c).alias(c) for c in DIMENSIONS if c != CODE and c != YEAR],
-        _text(YEAR).alias(YEAR),
-        _code(CODE).alias(CODE),
-        *[_number(c).alias(c) for c in INDICATORS],
+    typed = lines.where(~is_header()).select(
+        *keep,
+        *[_text(c).alias(f"t__{c}") for c in DIMENSIONS if c != CODE],
+        _code(CODE).alias(f"t__{CODE}"),
+        *[_number(c).alias(f"t__{c}") for c in INDICATORS],
     )
-    reason = F.when(F.col(CODE).isNull(), "null_code").when(~F.coalesce(F.col(YEAR).isin(list(rounds)), F.lit(False)), "bad_year")
-    return typed.select("source_file", "line_no", *PANEL_COLUMNS, reason.alias("reject_reason"))
+    code, year = F.col(f"t__{CODE}"), F.col(f"t__{YEAR}")
+    reason = F.when(code.isNull(), "null_code").when(~F.coalesce(year.isin(list(rounds)), F.lit(False)), "bad_year")
+    kept = [c for c in typed.columns if not c.startswith("t__")]
+    return typed.select(*kept, *[F.col(f"t__{c}").alias(c) for c in PANEL_COLUMNS], reason.alias("reject_reason"))
+
+
+def type_sheet(raw: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Typed lines of delivered files, one per distinct ``(source_file, line_no)``; see :func:`type_lines`."""
+    return type_lines(raw.dropDuplicates(["source_file", "line_no"]), ["source_file", "line_no", *keep])
+
+
+def filled_cells() -> Column:
+    """Names of the panel columns whose cell isn't empty as delivered."""
+    return F.array_compact(F.array(*[F.when(trimmed(c) != "", F.lit(c)) for c in PANEL_COLUMNS]))
 
 
 def accepted_lines(typed: DataFrame) -> DataFrame:
@@ -85,15 +93,12 @@ def rejected_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reject_reason").isNotNull())
 
 
-def null_cell_counts(raw: DataFrame, typed: DataFrame) -> DataFrame:
-    """Per column: cells that were non-empty as delivered but NULL after typing."""
-    lines = raw.dropDuplicates(["source_file", "line_no"]).where(~is_header())
-    t = typed.select("source_file", "line_no", *[F.col(c).alias(f"t__{c}") for c in PANEL_COLUMNS])
-    j = lines.join(t, ["source_file", "line_no"])
-    aggs = [
-        F.count_if((trimmed(c) != "") & F.col(f"t__{c}").isNull()).alias(c) for c in PANEL_COLUMNS
-    ]
-    wide = j.agg(*aggs)
+def null_cell_counts(typed: DataFrame, filled: str = "filled") -> DataFrame:
+    """Per column: cells that were non-empty as delivered but NULL after typing.
+
+    ``typed`` carries :func:`filled_cells` of each line in the column ``filled``.
+    """
+    wide = typed.agg(*[F.count_if(F.array_contains(filled, c) & F.col(c).isNull()).alias(c) for c in PANEL_COLUMNS])
     return wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulled_cells")) for c in PANEL_COLUMNS])))
 
 
