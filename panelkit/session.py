@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "panelkit", shuffle_partitions: int | None = None) -> SparkSession:
@@ -43,3 +43,11 @@ def shared_work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
         )
     return str(path).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, for several uses, into the cluster's shared checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_work_dir(df.sparkSession))
+    return df.checkpoint()
