@@ -7,24 +7,14 @@ names only, never once per panel row.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-def normal_name(s: str | None) -> str | None:
-    """NFKC, full lower case, outer white space removed, inner runs made one space."""
-    if s is None:
-        return None
-    return re.sub(r"\s+", " ", unicodedata.normalize("NFKC", s).lower()).strip()
-
-
 def normalized_name(c: Column) -> Column:
-    """Column form of :func:`normal_name`, evaluated on Arrow batches."""
+    """NFKC, full lower case, outer white space removed, inner runs made one space; on Arrow batches."""
 
     # Defined here so that it is shipped to the workers by value.
     def normalize(names: pd.Series) -> pd.Series:

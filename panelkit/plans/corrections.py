@@ -19,10 +19,10 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_revisions(spark, data_dir)
 
 
-def corrected_panel(panel_df: DataFrame, feed_df: DataFrame, with_source: bool = False) -> DataFrame:
+def corrected_panel(panel_df: DataFrame, feed_df: DataFrame) -> DataFrame:
     """The panel with every revised cell set to its winning correction."""
     winners = rev.cell_winners(rev.usable_revisions(feed_df))
-    return rev.apply_winners(panel_df, winners, INDICATORS, with_source=with_source)
+    return rev.apply_winners(panel_df, winners, INDICATORS)
 
 
 def revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def typed_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted lines of the delivered files in the typed panel schema (lazy; see ``jobs.publish_csv_ingest``)."""
+    """Accepted lines of the delivered files in the typed panel schema (lazy; see ``jobs.publish_sheet_ingest``)."""
     return accepted_lines(typed_sheet(spark, data_dir))
 
 
