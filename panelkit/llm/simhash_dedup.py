@@ -16,6 +16,8 @@ from panelkit.llm.components import components
 
 #: Children of an index node.
 FAN = 8
+#: Fingerprints that one index holds at most, on average.
+INDEXED = 1 << 20
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -118,6 +120,23 @@ class GrayIndex:
         return self.order[np.r_[rows, ends[a[~same]]]], self.order[np.r_[inner, ends[b[~same]]]]
 
 
+def _split(buckets: DataFrame, most_rows: int) -> DataFrame:
+    """``buckets`` with those of more than ``most_rows`` rows cut into cells in which any two of their rows still meet.
+
+    The rows of a large bucket are dealt into parts, and every two parts share
+    a cell.  There is one large bucket for every ``most_rows`` rows at most, so
+    their list is short enough for every task.
+    """
+    large = buckets.groupBy("bucket").count().filter(F.col("count") > most_rows)
+    large = F.broadcast(large.select(F.col("bucket").alias("_of"), F.ceil(F.col("count") * 2 / most_rows).alias("_parts")))
+    own = F.pmod(F.xxhash64("first_id"), F.col("_parts"))
+    other = F.explode(F.when(F.col("_parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).alias("_other")
+    cells = buckets.join(large, buckets["bucket"] == large["_of"], "left").select("fingerprint", "first_id", "bucket", own.alias("_own"), other)
+    # Cells that happen to share a hash are searched together, which adds no wrong link.
+    cell = F.when(F.col("_own").isNull(), F.xxhash64("bucket")).otherwise(F.xxhash64("bucket", F.least("_own", "_other"), F.greatest("_own", "_other")))
+    return cells.select("fingerprint", "first_id", cell.alias("bucket"))
+
+
 def _bucket_links(most_bits: int, rows_at_once: int):
     """A task function: links of the fingerprints in each bucket, as ``(node, near)`` ids."""
 
@@ -152,7 +171,7 @@ def simhash_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     fingerprints are first reduced to one row.  Two fingerprints within
     ``most_bits`` bits agree on one of ``most_bits + 1`` bit blocks, so each is
     sent to a bucket for every block value, where a Gray-order index finds the
-    links.
+    links.  Buckets too large for one task are split without losing a link.
 
     Texts that are null or have no word get fingerprint 0 and link like any
     other.  Rows with a null id keep their fingerprint and have a null
@@ -164,7 +183,8 @@ def simhash_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     edges = [64 * i // (most_bits + 1) for i in range(most_bits + 2)]
     blocks = [F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << (high - low)) - 1) * (most_bits + 1) + i for i, (low, high) in enumerate(zip(edges, edges[1:]))]
     buckets = nodes.filter("first_id is not null").select("fingerprint", "first_id", F.explode(F.array(*blocks)).alias("bucket"))
-    links = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_bucket_links(most_bits, 1 << 20), "node long, near long")
+    cells = _split(buckets, INDEXED).repartition("bucket").sortWithinPartitions("bucket")
+    links = cells.mapInArrow(_bucket_links(most_bits, INDEXED), "node long, near long")
     found = components(links)
     named = nodes.join(found, nodes["first_id"] == found["node"], "left").select(F.col("fingerprint").alias("_print"), F.coalesce("component", "first_id").alias("component_id"))
     return prints.join(named, prints["fingerprint"] == named["_print"]).select("doc_id", "fingerprint", "component_id")
