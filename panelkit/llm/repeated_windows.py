@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import binary_bytes, packed_binary, pieces
+from panelkit.llm.common import binary_bytes, materialised, packed_binary, pieces
 
 #: Bytes of a window's digest that travel; the bucket's 64-bit key tells windows apart as well.
 WIDTH = 6
 RUNS = "bucket long, doc_id long, start int, windows int, digests binary"
+#: Runs that a task compares at once.
+COMPARED = 1 << 18
 
 
 def _later(digest: np.ndarray, key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -49,7 +51,7 @@ def _runs(keep: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[first], np.diff(np.r_[first, len(at)])
 
 
-def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple[np.ndarray, ...]], rows_at_once: int = 1 << 18) -> DataFrame:
+def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple[np.ndarray, ...]]) -> DataFrame:
     """``(doc_id, first, last)``: consecutive windows, by start, that also start earlier in the corpus.
 
     ``documents`` has ``doc_id long, text binary``.  ``windows(texts)`` returns
@@ -58,8 +60,11 @@ def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple
 
     Map tasks first settle the repeats inside a few megabytes of text, so a
     passage that fills a large part of the corpus reaches its bucket once per
-    such piece and not once per document.
+    such piece and not once per document.  A bucket of more than ``COMPARED``
+    runs is compared in parts; the windows that are new in their part go on to
+    a second comparison, dealt out by digest.
     """
+    rows_at_once = COMPARED
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -86,7 +91,8 @@ def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple
                 ["bucket", "doc_id", "start", "windows", "digests"],
             )
 
-    def settled(batch: pa.Table) -> pa.RecordBatch:
+    def settled(batch: pa.Table, parted: int | None) -> pa.RecordBatch:
+        """Ranges of repeated windows, and with a digest the new windows of the bucket that is compared in parts."""
         batch = batch.combine_chunks()
         bucket, doc, start, size = (np.asarray(batch.column(k)) for k in ("bucket", "doc_id", "start", "windows"))
         column = batch.column("digests")
@@ -96,29 +102,44 @@ def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple
         step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         wide = np.zeros((len(row), 8), np.uint8)
         wide[:, 8 - WIDTH :] = data.reshape(-1, WIDTH)
+        digest = wide.view(">u8").ravel().astype(np.int64)
         place = start[row].astype(np.int64) + step
-        known = _later(wide.view(">u8").ravel().astype(np.uint64), bucket[row], doc[row], place)
+        known = _later(digest, bucket[row], doc[row], place)
         at, length = _runs(known, row)
         old = count == 0
-        first = np.r_[place[at], start[old]]
-        return pa.RecordBatch.from_arrays([pa.array(np.r_[doc[row[at]], doc[old]]), pa.array(first), pa.array(first + np.r_[length, size[old]] - 1)], ["doc_id", "first", "last"])
+        new = np.flatnonzero(~known & (bucket[row] == parted)) if parted is not None else at[:0]
+        first = np.r_[place[at], start[old], place[new]]
+        last = first + np.r_[length, size[old], np.ones(len(new), np.int64)] - 1
+        done = np.arange(len(first)) < len(first) - len(new)
+        key = np.r_[np.zeros(len(first) - len(new), np.int64), bucket[row[new]]]
+        mark = np.r_[np.zeros(len(first) - len(new), np.int64), digest[new]]
+        ids = np.r_[doc[row[at]], doc[old], doc[row[new]]]
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(first), pa.array(last), pa.array(key, mask=done), pa.array(mark, mask=done)], ["doc_id", "first", "last", "bucket", "digest"])
 
     def sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        parted = None
         for batch in batches:
             held.append(batch)
             if sum(b.num_rows for b in held) >= rows_at_once:
                 table = pa.Table.from_batches(held)
                 bucket = np.asarray(table.column("bucket"))
                 end = int(np.searchsorted(bucket, bucket[-1]))  # the last bucket may go on
-                if end:
-                    yield settled(table.slice(0, end))
+                if not end:  # and if it fills the whole table, it is compared in parts
+                    parted, end = int(bucket[-1]), len(bucket)
+                yield settled(table.slice(0, end), parted)
                 held = table.slice(end).to_batches()
         if sum(b.num_rows for b in held):
-            yield settled(pa.Table.from_batches(held))
+            yield settled(pa.Table.from_batches(held), parted)
 
     runs = documents.filter("doc_id is not null and text is not null").mapInArrow(cut, RUNS)
-    return runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(sort_out, "doc_id long, first long, last long")
+    sorted_runs = runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
+    found = materialised(sorted_runs.mapInArrow(sort_out, "doc_id long, first long, last long, bucket long, digest long"))
+    place = F.struct("doc_id", "first")
+    new = found.filter("digest is not null")
+    earliest = new.groupBy(F.col("bucket").alias("_bucket"), F.col("digest").alias("_digest")).agg(F.min(place).alias("_earliest"))
+    again = new.join(earliest, (F.col("bucket") == F.col("_bucket")) & (F.col("digest") == F.col("_digest"))).filter(place != F.col("_earliest"))
+    return found.filter("digest is null").unionByName(again.select(*found.columns)).select("doc_id", "first", "last")
 
 
 def with_ranges(documents: DataFrame, id_column: str, ranges: DataFrame) -> DataFrame:

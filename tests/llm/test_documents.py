@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 from made import documents, odd_texts, words
+from panelkit.llm import repeated_windows, simhash_dedup
 from panelkit.llm.components import components
 from panelkit.llm.line_dedup import without_repeated_lines
 from panelkit.llm.simhash_dedup import GrayIndex, simhash_groups, without_near_copies
@@ -54,6 +55,12 @@ def test_repeated_rows_and_null_ids_keep_their_rows(spark):
     assert simhash_groups(rows.limit(0)).count() == 0
 
 
+def test_large_buckets_are_split_without_losing_links(spark, corpus, monkeypatch):
+    whole = simhash_groups(documents(spark, corpus)).orderBy("doc_id").collect()
+    monkeypatch.setattr(simhash_dedup, "INDEXED", 3)
+    assert simhash_groups(documents(spark, corpus)).orderBy("doc_id").collect() == whole
+
+
 def test_gray_index_links_what_all_pairs_link():
     random = np.random.default_rng(3)
     centres = random.integers(0, 1 << 63, 20, dtype=np.uint64)
@@ -95,6 +102,18 @@ def test_passages_equal_brute_force(spark, corpus):
     assert [(r["n_words"], r["n_removed"], r["text"]) for r in got] == plain_passages(texts, 20)
 
 
+def test_passages_in_buckets_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_windows, "COMPARED", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        shared = words(800, 24)  # windows over its edges differ, but share its word grams and so its bucket
+        texts = [" ".join([*words(i % 20, 15), *shared, *words(900 + i % 20, 15)]) for i in range(60)]
+        got = without_repeated_passages(documents(spark, texts).repartition(30, "doc_id")).orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [(r["n_words"], r["n_removed"], r["text"]) for r in got] == plain_passages(texts, 20)
+
+
 def test_passages_of_empty_tables_null_ids_and_repeated_rows(spark):
     text = " ".join(words(5, 30))
     rows = documents(spark, [text], repeat=True).unionByName(documents(spark, [text]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars", "bucket", "component_id", "vector"))
