@@ -171,27 +171,23 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], entity: str, log_size: i
 def rank_in_rounds(df: DataFrame, group: str, period: str, base: str, current: str, value: str) -> DataFrame:
     """Rank groups by mean value, descending, in each round (ties share a rank), and the move.
 
-    The ranking runs on one row per group, after aggregation.
+    Means are ranked within bands, one for each whole number, and the groups in
+    higher bands are added, so no task sorts all groups however many there are.
     """
     scoped = df.where(F.col(group).isNotNull() & F.col(period).isin(base, current))
-    means = scoped.groupBy(group).agg(
-        exact_mean(F.when(F.col(period) == base, F.col(value))).alias("m_base"),
-        exact_mean(F.when(F.col(period) == current, F.col(value))).alias("m_cur"),
-    ).where(F.col("m_base").isNotNull() | F.col("m_cur").isNotNull())
-
-    def rank_of(col: str) -> Column:
-        # NULL means sort last and are then blanked, so they never push a real rank down.
-        w = Window.orderBy(F.col(col).desc_nulls_last())
-        return F.when(F.col(col).isNotNull(), F.rank().over(w))
-
-    ranked = means.select(group, "m_base", "m_cur", rank_of("m_base").alias("base_rank"))
-    ranked = ranked.select(group, "base_rank", rank_of("m_cur").alias("current_rank"))
-    return ranked.select(
-        group,
-        F.col("base_rank").cast("int"),
-        F.col("current_rank").cast("int"),
-        (F.col("base_rank") - F.col("current_rank")).cast("int").alias("rank_change"),
+    means = scoped.groupBy(group, period).agg(exact_mean(value).alias("__mean")).where(F.col("__mean").isNotNull())
+    means = means.withColumn("__band", F.floor("__mean"))
+    higher = Window.partitionBy("__p").orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = means.groupBy(F.col(period).alias("__p"), F.col("__band").alias("__b")).agg(F.count(F.lit(1)).alias("__n"))
+    bands = bands.select("__p", "__b", F.coalesce(F.sum("__n").over(higher), F.lit(0)).alias("__above"))
+    inside = F.rank().over(Window.partitionBy(period, "__band").orderBy(F.desc("__mean")))
+    joined = means.join(bands, (F.col(period) == F.col("__p")) & (F.col("__band") == F.col("__b")))
+    ranked = joined.withColumn("__rank", (F.col("__above") + inside).cast("int"))
+    moved = ranked.groupBy(group).agg(
+        F.max(F.when(F.col(period) == base, F.col("__rank"))).alias("base_rank"),
+        F.max(F.when(F.col(period) == current, F.col("__rank"))).alias("current_rank"),
     )
+    return moved.withColumn("rank_change", F.col("base_rank") - F.col("current_rank"))
 
 
 def percent_rank_in_group(df: DataFrame, group: str, value: str, carry: Sequence[str]) -> DataFrame:
