@@ -19,26 +19,33 @@ def _worded(lines: list[bytes]) -> list[int]:
     return [i for i, x in enumerate(lines) if x and not x.isspace()]
 
 
-def _reach(lines: list[bytes], least_words: int) -> np.ndarray:
-    """For each line, the end of the shortest run from it with ``least_words`` words; 0 if the text ends before."""
+def _windows(lines: list[bytes], least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and ends of the shortest runs of ``least_words`` words that start or that end at each line.
+
+    Together they cover every longer run: its last lines may be too short for a
+    run of their own from there, but not for one that ends there.  In order of
+    start and end, neighbours touch or overlap.
+    """
     words = np.cumsum([0] + [len(x.split()) for x in lines])
-    end = np.searchsorted(words, words[:-1] + least_words)
-    return np.where(end <= len(lines), end, 0)
+    least = np.searchsorted(words, words + least_words)  # the end of the shortest run from each line
+    start = np.flatnonzero(least <= len(lines))
+    # A run stays the shortest to its end until the next line starts one that ends there too.
+    count = np.maximum(np.minimum(least[start + 1] - 1, len(lines)) - least[start], 0) + 1
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(start, count), np.repeat(least[start], count) + step
 
 
 def line_windows(least_words: int):
-    """A function from texts to their shortest runs of ``least_words`` words, keyed by the smallest line hash."""
+    """A function from texts to the runs of ``_windows``, keyed by the smallest line hash."""
 
     def windows(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]]
         for i, text in enumerate(texts):
             lines = text.split(b"\n")
             lines = [lines[k] for k in _worded(lines)]
-            end = _reach(lines, least_words)
-            start = np.flatnonzero(end)
+            start, end = _windows(lines, least_words)
             if not len(start):
                 continue
-            end = end[start]
             hashes = mixed(np.frombuffer(b"".join([xxhash.xxh64_digest(x.strip()) for x in lines]), ">u8").astype(np.uint64))
             key, digest = hashes[start].copy(), np.zeros(len(start), np.uint64)
             for step in range(int((end - start).max())):  # least_words steps at most, as every line has a word
@@ -46,7 +53,7 @@ def line_windows(least_words: int):
                 line = hashes[start[at] + step]
                 key[at] = np.minimum(key[at], line)
                 digest[at] = mixed(digest[at] + line)
-            for x, y in zip(out, (np.full(len(start), i), start, key, digest)):
+            for x, y in zip(out, (np.full(len(start), i), np.arange(len(start)), key, digest)):
                 x.append(y)
         return tuple(np.concatenate(x) for x in out)
 
@@ -56,7 +63,10 @@ def line_windows(least_words: int):
 def _dropped(lines: list[bytes], ranges: list[dict], least_words: int) -> np.ndarray:
     """Which lines go; lines without words go with the worded line before them, or after them at the start."""
     worded = _worded(lines)
-    gone = covered(len(worded), ranges, _reach([lines[k] for k in worded], least_words))
+    start, end = _windows([lines[k] for k in worded], least_words)
+    # Rows that repeat an id with another text may have fewer windows.
+    runs = [{"first": start[r["first"]], "last": end[min(r["last"], len(end) - 1)] - 1} for r in ranges if r["first"] < len(start)]
+    gone = covered(len(worded), runs, 1)
     follows = np.maximum(np.searchsorted(worded, np.arange(len(lines)), side="right") - 1, 0)
     return gone[follows] if len(worded) else np.zeros(len(lines), bool)
 
@@ -70,10 +80,12 @@ def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text
     stay.  Lines are compared without white space at their ends, and lines without
     words are passed over; they go with the line before them.
 
-    Of every shortest run of ``least_words`` words the smallest line hash is
-    the fingerprint, so any two equal runs share one.  Positions join on the
-    fingerprint; the runs around it are compared, and those that match extend
-    each other in both directions to the whole repeated stretch.
+    Compared are the shortest runs of ``least_words`` words from each line on
+    and up to each line, which together cover every longer one.  The smallest
+    line hash of a run is its fingerprint, so any two equal runs share one.
+    Positions join on the fingerprint; the runs around it are compared, and
+    those that match extend each other in both directions to the whole
+    repeated stretch.
 
     Null texts stay null and empty ones empty; both count as no repeat.  A
     document may end up with an empty text; its row stays.  Rows with a null id

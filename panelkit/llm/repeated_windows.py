@@ -148,11 +148,11 @@ def with_ranges(documents: DataFrame, id_column: str, ranges: DataFrame) -> Data
     return documents.join(grouped, documents[id_column] == grouped["_of"], "left").drop("_of")
 
 
-def covered(size: int, ranges: list[dict] | None, reach: int | np.ndarray) -> np.ndarray:
-    """Which of ``size`` tokens lie in a range of windows; a window at ``i`` ends before ``i + reach`` (or ``reach[i]``)."""
+def covered(size: int, ranges: list[dict] | None, reach: int) -> np.ndarray:
+    """Which of ``size`` tokens lie in a range of windows; a window at ``i`` ends before ``i + reach``."""
     change = np.zeros(size + 1, np.int64)
     for r in ranges or ():
         first, last = min(r["first"], size), min(r["last"], size - 1)
         change[first] += 1
-        change[min(size, last + reach if np.isscalar(reach) else int(reach[last]))] -= 1
+        change[min(size, last + reach)] -= 1
     return np.cumsum(change[:size]) > 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 import xxhash
@@ -127,15 +129,12 @@ def plain_lines(texts: list[str | None], least: int) -> list[str | None]:
         lines = (text or "").encode().split(b"\n")
         full = [i for i, x in enumerate(lines) if x.split()]
         gone = set()
-        for start in range(len(full)):
-            end, n = start, 0
-            while end < len(full) and n < least:
-                n += len(lines[full[end]].split())
-                end += 1
-            if n >= least:
-                if (key := tuple(lines[i].strip() for i in full[start:end])) in seen:
+        for start, end in combinations(range(len(full) + 1), 2):
+            run = tuple(lines[i].strip() for i in full[start:end])
+            if sum(len(x.split()) for x in run) >= least:
+                if run in seen:
                     gone.update(full[start:end])
-                seen.add(key)
+                seen.add(run)
         kept, last = [], full[0] in gone if full else False
         for i, x in enumerate(lines):
             last = i in gone if i in full else last
@@ -144,6 +143,14 @@ def plain_lines(texts: list[str | None], least: int) -> list[str | None]:
     return out
 
 
+def test_short_lines_at_the_end_of_a_repeated_run_go_too(spark):
+    long = " ".join(words(7, 20))
+    first = f"{long}\nthe end\n\nof it\n{long} more\nlast"
+    texts = [first, first, f"own words\n{long}\nthe end\nown end", f"the end\n{long}", "of it\nlast"]
+    got = without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [first, "", "own words\nown end", "the end", "of it\nlast"] == plain_lines(texts, 8)
+
+
 def test_lines_equal_brute_force(spark):
     line = [" ".join(words(i, 3 + i % 9)) for i in range(40)]
     texts = [None, "", "\n\n \n", "short", "\n".join(line), "\n".join(["new line here", *line[5:20], "", "end"]), "\n\n".join(line[10:13]), "x y\n" * 50, "\n".join(line[30:]) + "\n" * 3000, f"  {line[8]} \nown words"]
