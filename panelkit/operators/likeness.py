@@ -127,11 +127,14 @@ def nearest_rows(rows: DataFrame, key: str, vector: str, k: int, block: int = 40
     """For every row, ``k`` rows near it: ``key``, position, peer, distance.
 
     Rows are put in several orders, each by the signs of its own random projections
-    along the directions that vary most, and every order is cut into blocks
-    of about ``block`` rows.  Rows are compared with all others of their
-    blocks, and the nearest of all orders win.  Up to one block, the result is exact.
+    along the directions that vary most, and every order is cut into blocks.
+    Rows are compared with all others of their blocks, and the nearest of all
+    orders win.  Blocks have about as many rows as the table to the power of
+    3/4, so that distances stay as close to the true ones as the table grows,
+    and ``block`` at least.  Up to one block, the result is exact.
     """
     size = rows.count()
+    block = max(block, round(size**0.75))
     width = len(rows.select(vector).first()[0]) if size else 1
     products = [F.sum(F.col(vector)[i] * F.col(vector)[j]) for i in range(width) for j in range(width)]
     spread = np.array(rows.agg(F.array(*products)).first()[0], dtype=float).reshape(width, width) if size else np.zeros((1, 1))
@@ -159,8 +162,9 @@ def nearest_rows(rows: DataFrame, key: str, vector: str, k: int, block: int = 40
             norms, n = (x * x).sum(axis=1), min(k, len(x) - 1)
             if not n:
                 continue
-            for start in range(0, len(x), 1000):
-                mine = np.arange(start, min(start + 1000, len(x)))
+            step = max(1, 4_000_000 // len(x))  # bounds the matrix of distances
+            for start in range(0, len(x), step):
+                mine = np.arange(start, min(start + step, len(x)))
                 far = norms[mine, None] + norms[None] - 2 * x[mine] @ x.T
                 far[np.arange(len(mine)), mine] = np.inf
                 near = np.argpartition(far, n - 1, axis=1)[:, :n]

@@ -48,6 +48,17 @@ def test_nearest_rows(spark, block, allowed):
     assert np.allclose(np.sqrt(((x[got["id"]] - x[got["peer"]]) ** 2).sum(1)), got["distance"])
 
 
+def test_nearest_rows_stay_near_in_tables_of_many_blocks(spark):
+    x = np.random.default_rng(4).normal(size=(8000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    got = nearest_rows(df, "id", "v", 3, block=100, orders=2).where("id < 500").toPandas().sort_values(["id", "position"])
+    square = (x * x).sum(1)
+    far = square[:500, None] + square - 2 * x[:500] @ x.T
+    far[np.arange(500), np.arange(500)] = np.inf
+    true = np.sqrt(np.sort(far, axis=1)[:, :3])
+    assert (got["distance"].to_numpy().reshape(-1, 3).sum(0) <= 1.1 * true.sum(0)).all()
+
+
 def test_few_or_no_rows(spark):
     df = spark.createDataFrame([(1, [0.0]), (2, [3.0])], "id long, v array<double>")
     assert sorted(tuple(r) for r in nearest_rows(df, "id", "v", 5).collect()) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
