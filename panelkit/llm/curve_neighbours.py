@@ -76,7 +76,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int, curves: int = 6, windows:
     compared with the vectors in its own window and the two beside it, on all
     curves.  Scores are exact inner products in double precision; ties go to
     the smaller id.  More curves or fewer windows find more of the true
-    neighbours and cost more.
+    neighbours and cost more.  A query that meets too few vectors this way, as
+    in small tables, is compared with all.
 
     Vectors that are null, zero or hold null or non-finite components take no
     part, nor do null ids; a query with such a vector has no rows.  Equal
@@ -116,4 +117,11 @@ def nearest(vectors: DataFrame, asks: Column, k: int, curves: int = 6, windows:
             found.append(best_of(scores, some, ids, k))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    return searched(asked, held, ["curve", "window"], k, search, "double")
+    found = materialised(searched(asked, held, ["curve", "window"], k, search, "double"))
+    most = min(k, keys.count() - 1)
+    full = found.groupBy("query_id").count().filter(F.col("count") >= most).select("query_id")
+    everywhere = keys.withColumn("window", F.lit(0))
+    short = everywhere.filter(asking).join(full, F.col("id") == F.col("query_id"), "left_anti").select("id", "vector", "window")
+    if most < 1 or short.isEmpty():
+        return found
+    return found.join(full, "query_id", "left_semi").unionByName(searched(short, everywhere.select("id", "vector", "window"), ["window"], k, search, "double"))

@@ -68,3 +68,12 @@ def test_ties_few_rows_and_empty_tables(spark):
         assert [r["vec_id"] for r in search(same, F.col("vec_id") == 2, 3).orderBy("rank").collect()] == [0, 1, 3]
         assert search(same, F.col("vec_id") == 2, 30).count() == 4
         assert search(same.limit(0), F.col("vec_id") == 2, 3).count() == 0
+
+
+def test_small_tables_give_every_other_vector(spark):
+    few = np.random.default_rng(5).normal(size=(12, 8)).astype(np.float32)
+    got = nearest(table(spark, few), F.col("vec_id") < 6, 20).orderBy("query_id", "rank").collect()
+    scores = few.astype(float) @ few.astype(float).T
+    want = [(q, [int(i) for i in np.argsort(-scores[q]) if i != q]) for q in range(6)]
+    assert [(q, [r["vec_id"] for r in got if r["query_id"] == q]) for q in range(6)] == want
+    assert [r["rank"] for r in got] == [*range(1, 12)] * 6
