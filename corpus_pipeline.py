@@ -20,14 +20,13 @@ from panelkit.llm.line_dedup import without_repeated_lines
 from panelkit.llm.queries import VOCABULARY, table
 from panelkit.llm.simhash_dedup import without_near_copies
 from panelkit.llm.source_mixing import mixed_sources
-from panelkit.llm.toxicity import fit_toxicity, toxic_passages
+from panelkit.llm.toxicity import fit_toxicity, without_toxic
 from panelkit.session import shared_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from the labelled ones, doesn't reject."""
-    toxic = toxic_passages(docs, fit_toxicity(docs, table(spark, sf_dir, "labels"))).filter("score >= 0.5").select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"] == toxic["_toxic"], "left_anti")
+    return without_toxic(docs, fit_toxicity(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

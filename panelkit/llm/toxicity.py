@@ -185,6 +185,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int =
     return ToxicityModel(learnt(texts), decay, scale, _calibrated(x, toxic))
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, least_score: float = 0.5, text_column: str = "text") -> DataFrame:
+    """``documents`` without the rows whose text scores ``least_score`` or more; each row is judged by itself, whatever its id."""
+    sent = for_tasks(documents, model)  # at most most_features words
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = sent()
+        scores = WordScores(fitted.odds)
+        for batch in pieces(batches, text_column):
+            values = [np.array([scores[w] for w in WORD.findall((t or "").lower())], float) for t in batch.column(text_column).to_pylist()]
+            yield batch.filter(pa.array([fitted.judge(maximal_segments(v), len(v))[0] < least_score for v in values], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def toxic_passages(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, score, passages)``: how likely each whole text is toxic, and its toxic passages.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_toxic, run
 from made import documents, odd_texts, words
 
 
@@ -33,3 +33,12 @@ def test_stages_keep_columns_and_take_empty_tables(spark, folder):
         out = stage(spark, docs.limit(0), folder)
         assert out.count() == 0
         assert name == STAGES[-1][0] or out.columns == docs.columns
+
+
+def test_toxic_rows_go_whatever_their_id(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id in (1, 5)")
+    same = docs.selectExpr("if(doc_id = 5, null, doc_id) doc_id", *docs.columns[1:]).unionByName(docs.selectExpr("7L doc_id", *docs.columns[1:]))
+    # The model is learnt from all documents, the rows to judge follow them.
+    every = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id != 7").unionByName(same)
+    kept = [r["doc_id"] for r in drop_toxic(spark, every, folder).collect()]
+    assert None not in kept and kept.count(7) == 1 and kept.count(1) == 2
