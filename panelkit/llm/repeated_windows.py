@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.common import binary_bytes, materialised, packed_binary, pieces
 
-#: Bytes of a window's digest that travel; the bucket's 64-bit key tells windows apart as well.
-WIDTH = 6
+#: Bytes of a window's digest; the bucket's 64-bit key tells windows apart as well.
+WIDTH = 8
 RUNS = "bucket long, doc_id long, start int, windows int, digests binary"
 #: Runs that a task compares at once.
 COMPARED = 1 << 18
@@ -77,7 +77,7 @@ def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple
             known = _later(digest, key, doc, start)
             at, size = _runs(~known, text, key)
             again, length = _runs(known, text)
-            chosen = digest.astype(">u8").view(np.uint8).reshape(-1, 8)[~known, :WIDTH]
+            chosen = digest.astype(">u8").view(np.uint8).reshape(-1, WIDTH)[~known]
             where = np.r_[at, again]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -100,9 +100,7 @@ def repeated_ranges(documents: DataFrame, windows: Callable[[list[bytes]], tuple
         count = length // WIDTH
         row = np.repeat(np.arange(len(count)), count)
         step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        wide = np.zeros((len(row), 8), np.uint8)
-        wide[:, 8 - WIDTH :] = data.reshape(-1, WIDTH)
-        digest = wide.view(">u8").ravel().astype(np.int64)
+        digest = data.view(">u8").astype(np.int64)
         place = start[row].astype(np.int64) + step
         known = _later(digest, bucket[row], doc[row], place)
         at, length = _runs(known, row)

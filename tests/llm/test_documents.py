@@ -116,6 +116,14 @@ def test_passages_in_buckets_compared_in_parts(spark, monkeypatch):
     assert [(r["n_words"], r["n_removed"], r["text"]) for r in got] == plain_passages(texts, 20)
 
 
+def test_windows_differ_if_any_byte_of_their_digests_does(spark):
+    def windows(texts):
+        return np.arange(len(texts)), np.zeros(len(texts), np.int64), np.full(len(texts), 7, np.uint64), np.array([int(t) for t in texts], np.uint64)
+
+    texts = spark.createDataFrame([(1, b"1"), (2, b"2"), (3, b"1")], "doc_id long, text binary").repartition(3, "doc_id")
+    assert [tuple(r) for r in repeated_windows.repeated_ranges(texts, windows).collect()] == [(3, 0, 0)]
+
+
 def test_passages_of_empty_tables_null_ids_and_repeated_rows(spark):
     text = " ".join(words(5, 30))
     rows = documents(spark, [text], repeat=True).unionByName(documents(spark, [text]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars", "bucket", "component_id", "vector"))
