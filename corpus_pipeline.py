@@ -41,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Small sources are repeated, up to 1.5 times, so that large ones weigh less."""
-    return mixed_sources(docs).select(*docs.columns)
+    """Small sources are repeated, up to 1.5 times, so that large ones weigh less; rows are in the mixture's order."""
+    return mixed_sources(docs).repartitionByRange("epoch", "block").sortWithinPartitions("epoch", "block").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

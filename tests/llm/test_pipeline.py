@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from corpus_pipeline import STAGES, drop_toxic, run
+from corpus_pipeline import STAGES, drop_toxic, mix_sources, run
 from made import documents, odd_texts, words
+from panelkit.llm.source_mixing import mixed_sources
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +43,13 @@ def test_toxic_rows_go_whatever_their_id(spark, folder):
     every = spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id != 7").unionByName(same)
     kept = [r["doc_id"] for r in drop_toxic(spark, every, folder).collect()]
     assert None not in kept and kept.count(7) == 1 and kept.count(1) == 2
+
+
+def test_mixture_is_in_order_of_epochs_and_blocks(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    block = {(r["doc_id"], r["epoch"]): r["block"] for r in mixed_sources(docs).collect()}
+    places, seen = [], {}
+    for r in mix_sources(spark, docs, folder).collect():
+        epoch = seen[r["doc_id"]] = seen.get(r["doc_id"], 0) + 1
+        places.append((epoch, block[r["doc_id"], epoch]))
+    assert places == sorted(places) and len(places) == len(block)
