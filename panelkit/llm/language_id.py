@@ -52,7 +52,7 @@ class LanguageModel:
         return best, np.clip(values[np.arange(len(best)), best].astype(float), 0.0, 1.0)
 
 
-def fit_languages(documents: DataFrame, most_documents: int = 2000, landmarks: int = 200, ridge: float = 0.001, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
+def fit_languages(documents: DataFrame, most_documents: int = 2000, landmarks: int = 200, ridge: float = 0.001, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", most_languages: int = 1000) -> LanguageModel:
     """Learn languages from the rows whose text and language are known.
 
     The kernel of two texts is the number of n-grams that both hold, over the
@@ -61,10 +61,13 @@ def fit_languages(documents: DataFrame, most_documents: int = 2000, landmarks: i
     Nyström features, on which one ridge regression per language is fitted.
     Each language has the same total weight.  The kernel is linear in the
     presence vectors, so the solution becomes one weight per n-gram slot and
-    language.  Without usable rows the model knows no language.
+    language.  Without usable rows the model knows no language.  The model
+    grows with the languages; more than ``most_languages`` are an error.
     """
     known = documents.filter(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()  # languages
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages + 1).collect()
+    if len(counts) > most_languages:
+        raise ValueError(f"more than {most_languages} languages; raise most_languages to learn them all")
     if not counts:
         return LanguageModel([], np.zeros((SLOTS, 1)))
     # The same expected number of rows of every language, so that rare ones are learnt too.

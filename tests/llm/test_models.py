@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from made import documents, odd_texts, words
 from panelkit.llm.language_id import fit_languages, languages_of
 from panelkit.llm.queries import document_languages, table, toxicity_scores
@@ -77,3 +78,10 @@ def test_languages_of_odd_texts(spark):
     unknown = fit_languages(rows.withColumn("lang", F.lit(None).cast("string")))
     assert {r["lang_pred"] for r in languages_of(rows, unknown).collect()} == {"und"}
     assert languages_of(rows.limit(0), model).count() == 0
+
+
+def test_more_languages_than_allowed_are_an_error(spark):
+    rows = spark.createDataFrame([(1, "one text", "aa"), (2, "other text", "bb")], "doc_id long, text string, lang string")
+    assert fit_languages(rows, most_languages=2).languages == ["aa", "bb"]
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        fit_languages(rows, most_languages=1)
