@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, each as ``(spark, data_dir) -> DataFrame``.
 
-The folder holds ``documents.parquet``, ``labels.parquet`` and
-``embeddings.parquet``.  Where an operator returns texts, the query returns
+The folder holds ``documents.parquet``, ``labels.parquet``,
+``embeddings.parquet`` and ``benchmark.parquet``.  Where an operator returns texts, the query returns
 digests of them, which are easy to compare between runs.
 """
 
@@ -16,12 +16,15 @@ from panelkit.llm.bpe import encoded
 from panelkit.llm.curve_neighbours import nearest
 from panelkit.llm.exact_topk import exact_top
 from panelkit.llm.language_id import fit_languages, languages_of
+from panelkit.llm.lexical_search import ranked_documents
 from panelkit.llm.line_dedup import without_repeated_lines
 from panelkit.llm.sharding import balanced_shards, equal_text_rows
 from panelkit.llm.simhash_dedup import simhash_groups
 from panelkit.llm.source_mixing import mixed_sources
 from panelkit.llm.substring_dedup import without_repeated_passages
+from panelkit.llm.text_likelihood import fit_text_model, text_likelihoods
 from panelkit.llm.toxicity import fit_toxicity, toxic_passages
+from panelkit.llm.whitening import whitened
 
 SHARDS = 24
 VOCABULARY = "byte_bpe_50k.json"
@@ -94,3 +97,21 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 10 best integer inner products of every hundredth vector."""
     return exact_top(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the first four principal components, each with variance 1."""
+    return whitened(table(spark, data_dir, "embeddings"), 4).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model; one fold of ten is held out from learning."""
+    documents = table(spark, data_dir, "documents")
+    model = fit_text_model(documents.filter(fold("doc_id", 10) != 0))
+    scored = text_likelihoods(documents, model)
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
