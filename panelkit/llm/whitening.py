@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +97,8 @@ class Whitening:
         return (x - np.array(self.sums, float) / self.size) @ self.directions / np.sqrt(self.eigenvalues)
 
 
-def _totals(vectors: DataFrame, amounts: Callable[[np.ndarray], np.ndarray], kind: str) -> list:
-    """Sums over all vectors: ``amounts`` turns a block of them into numbers that Spark adds up place by place."""
+def _totals(vectors: DataFrame, amounts: Callable[[np.ndarray], np.ndarray], width: int, kind: str) -> np.ndarray:
+    """Sums over all vectors: ``amounts`` turns a block of them into a matrix of ``width`` columns, which Spark adds up row by row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -107,10 +107,11 @@ def _totals(vectors: DataFrame, amounts: Callable[[np.ndarray], np.ndarray], kin
                 part = amounts(matrix(pa.chunked_array([batch.column("vector")])))
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(total)], ["place", "amount"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total)), pa.int32()), pa.array(list(total))], ["row", "amounts"])
 
-    rows = vectors.select("vector").mapInArrow(run, f"place int, amount {kind}").groupBy("place").agg(F.sum("amount").alias("amount")).collect()
-    return [r["amount"] for r in sorted(rows, key=lambda r: r["place"])]
+    parts = vectors.select("vector").mapInArrow(run, f"row int, amounts array<{kind}>")
+    rows = parts.groupBy("row").agg(F.array(*(F.sum(F.col("amounts")[i]) for i in range(width))).alias("amounts")).collect()
+    return np.array([r["amounts"] for r in sorted(rows, key=lambda r: r["row"])])
 
 
 def fit_whitening(whole: DataFrame, most: int) -> Whitening | None:
@@ -120,25 +121,21 @@ def fit_whitening(whole: DataFrame, most: int) -> Whitening | None:
     that of a vector squared.  Components without variance are left out.
     """
     distinct = materialised(whole.select("vector").distinct())
-    totals = _totals(distinct, lambda x: np.append(x.sum(0), len(x)), "long")
-    if not totals:
+    first = distinct.first()
+    if first is None:
         return None
-    *sums, size = totals
+    width = len(first["vector"])
+    *sums, size = _totals(distinct, lambda x: np.append(x.sum(0), len(x))[None], width + 1, "long")[0].tolist()
     mean = np.array(sums, float) / size
-
-    def products(x: np.ndarray) -> np.ndarray:
-        return ((x - mean).T @ (x - mean)).ravel()
-
-    covariance = np.array(_totals(distinct, products, "double")).reshape(len(sums), -1) / size
+    covariance = _totals(distinct, lambda x: (x - mean).T @ (x - mean), width, "double") / size
     value, vector = components((covariance + covariance.T) / 2, most)
-    some = value > 1e-12 * max(np.trace(covariance), 1e-300)
-    fitted = Whitening(size, sums, vector[:, some], value[some], value[some] / max(np.trace(covariance), 1e-300))
-    if not some.any():
+    whole_variance = max(float(np.trace(covariance)), 1e-300)
+    some = value > 1e-12 * whole_variance
+    fitted, found = Whitening(size, sums, vector[:, some], value[some], value[some] / whole_variance), int(some.sum())
+    if not found:
         return fitted
-    check = np.array(_totals(distinct, lambda x: np.append((w := fitted.apply(x)).T @ w, w.sum(0)), "double")) / size
-    left = check[-some.sum() :]
-    error = np.abs(check[: -some.sum()].reshape(some.sum(), -1) - np.outer(left, left) - np.eye(some.sum())).max()
-    return Whitening(size, sums, fitted.directions, fitted.eigenvalues, fitted.explained, float(error))
+    *check, left = _totals(distinct, lambda x: np.vstack(((w := fitted.apply(x)).T @ w, w.sum(0))), found, "double") / size
+    return replace(fitted, identity_error=float(np.abs(np.array(check) - np.outer(left, left) - np.eye(found)).max()))
 
 
 def whitened(vectors: DataFrame, most: int, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
