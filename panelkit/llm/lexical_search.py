@@ -118,7 +118,7 @@ def _frequencies(lists: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def _searched(documents: DataFrame, asked: pa.Table, k: int, id_column: str, text_column: str) -> DataFrame:
+def _searched(documents: DataFrame, asked: pa.Table, k: int, kind: str, id_column: str, text_column: str) -> DataFrame:
     """The best documents of each task for each of a block of items."""
     queries: dict[object, set[bytes]] = {}
     for item, text in zip(asked.column("item_id").to_pylist(), asked.column("text").to_pylist()):
@@ -162,8 +162,7 @@ def _searched(documents: DataFrame, asked: pa.Table, k: int, id_column: str, tex
         which = pa.array(np.repeat(np.arange(len(top)), sizes))
         yield pa.RecordBatch.from_arrays([names.take(which), *(pa.array(np.concatenate([x[i] for x in top])) for i in (1, 0))], ["item_id", "doc_id", "score"])
 
-    kind = documents.sparkSession.createDataFrame(asked.slice(0, 0)).schema["item_id"].dataType.simpleString()
-    return lists.mapInArrow(run, f"item_id {kind}, doc_id long, score long")
+    return lists.mapInArrow(run, kind)
 
 
 def ranked_documents(documents: DataFrame, items: DataFrame, k: int = 50, block_bytes: int = 16 << 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -182,9 +181,11 @@ def ranked_documents(documents: DataFrame, items: DataFrame, k: int = 50, block_
     asked = items.select("item_id", F.col("text").cast("binary").alias("text"))
     blocks = 1 + (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     block: Column = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    found = reduce(DataFrame.unionByName, [_searched(documents, asked.filter(block == b).toArrow(), k, id_column, text_column) for b in range(blocks)])
+    kind = f"item_id {asked.schema['item_id'].dataType.simpleString()}, doc_id long, score long"
+    parts = (asked.filter(block == b).toArrow() for b in range(blocks))
+    found = reduce(DataFrame.unionByName, [_searched(documents, part, k, kind, id_column, text_column) for part in parts if part.num_rows], documents.sparkSession.createDataFrame([], kind))
     # Each task found up to k documents for an item; they are merged in parts first.
     order = [F.desc("score"), "doc_id"]
-    parts = Window.partitionBy("item_id", F.pmod(F.xxhash64("doc_id"), F.lit(64))).orderBy(*order)
-    some = found.withColumn("rank", F.row_number().over(parts)).filter(F.col("rank") <= k)
+    within = Window.partitionBy("item_id", F.pmod(F.xxhash64("doc_id"), F.lit(64))).orderBy(*order)
+    some = found.withColumn("rank", F.row_number().over(within)).filter(F.col("rank") <= k)
     return some.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy(*order))).filter(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")
