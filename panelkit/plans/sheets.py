@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import normalized_name
+from panelkit.operators.names import probable_spellings
 from panelkit.plans.health import BASE, CURRENT, panel
 from panelkit.schema import CODE, DIMENSIONS, DISTRICT, INDICATORS, PANEL_COLUMNS, STATE, YEAR
-from panelkit.sources.sheet import accepted_lines, sheet_cell_kinds, type_sheet
+from panelkit.session import checkpointed
+from panelkit.sources.sheet import accepted_lines, is_header, sheet_cell_kinds, type_sheet
 from panelkit.sources.tables import read_sheet
 
 
@@ -178,3 +180,27 @@ def recovered_codes(raw: DataFrame, panel_df: DataFrame) -> DataFrame:
 def sheet_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts of delivered lines that were rejected for their code alone."""
     return recovered_codes(read_sheet(spark, data_dir), panel(spark, data_dir))
+
+
+def name_links(raw: DataFrame, panel_df: DataFrame) -> DataFrame:
+    """Panel districts whose names delivered ones probably misspell; see :func:`probable_spellings`.
+
+    Names compare in normal form.  The normal forms are found on distinct
+    spellings, and lines are counted before that.
+    """
+    names = [normalized_name(F.col(STATE)).alias(STATE), normalized_name(F.col(DISTRICT)).alias("name")]
+    named = (F.col(STATE) != "") & (F.col("name") != "")
+    lines = raw.where(~is_header()).select("source_file", "line_no", STATE, DISTRICT).dropDuplicates(["source_file", "line_no"])
+    lines = lines.groupBy(STATE, DISTRICT).agg(F.count(F.lit(1)).alias("lines"))
+    delivered = lines.select(*names, "lines").where(named).groupBy(STATE, "name").agg(F.sum("lines").alias("lines"))
+    districts = panel_df.select(STATE, DISTRICT, CODE).distinct().select(*names, CODE).where(named).groupBy(STATE, "name")
+    only_code = F.when(F.min(CODE) == F.max(CODE), F.min(CODE))
+    known = checkpointed(districts.agg(only_code.alias(CODE)))
+    unknown = delivered.join(known.select(STATE, "name"), [STATE, "name"], "left_anti")
+    links = probable_spellings(unknown, known, STATE, "name", "panel_name")
+    return links.select(STATE, F.col("name").alias("delivered_name"), "panel_name", "edits", "lines", CODE)
+
+
+def district_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered district names the panel lacks, with the panel's names they probably misspell."""
+    return name_links(read_sheet(spark, data_dir), panel(spark, data_dir))
