@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import rounded
+from panelkit.operators.intervals import change_intervals
 from panelkit.operators.reshape import stack_indicators
 from panelkit.operators.revisions import normalized_indicator
 from panelkit.plans.health import BASE, CURRENT, panel, polarity
+from panelkit.plans.profiles import panel_quality_gate
 from panelkit.plans.sqltext import cents, long_panel, mean_diff_rounded, mean_rounded, round_ratio
 from panelkit.schema import CODE, DIMENSIONS, INDICATORS, STATE, YEAR
 from panelkit.sources.tables import read_table
@@ -150,3 +152,19 @@ FROM g JOIN (SELECT column_name, CASE polarity WHEN 'higher' THEN 1 ELSE -1 END
 
 
 STATE_BALANCE_EFFECT_SQL = _balance_sql()
+
+
+def state_change_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's change of every indicator, positive if better, with the interval that chance alone could give."""
+    found = change_intervals(panel_quality_gate(spark, data_dir), STATE, CODE, YEAR, BASE, CURRENT, INDICATORS)
+    signed = found.join(F.broadcast(polarity(spark, data_dir)), "indicator", "left")
+    better = lambda up, down: F.when(F.col("higher"), F.col(up)).otherwise(-F.col(down))
+    return signed.select(
+        STATE,
+        "indicator",
+        F.col("base_count").alias("base_districts"),
+        F.col("current_count").alias("current_districts"),
+        better("change", "change").alias("change"),
+        better("low", "high").alias("low"),
+        better("high", "low").alias("high"),
+    )
