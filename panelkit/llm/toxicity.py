@@ -108,7 +108,7 @@ def _text_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _log_odds(counts: DataFrame, prior: float, least_z: float, most_features: int) -> dict[str, tuple[float, float]]:
+def _log_odds(counts: DataFrame, prior: float, least_z: float) -> dict[str, tuple[float, float]]:
     """Features that more toxic texts hold than clean ones: log-odds under a Dirichlet prior, and their z-scores.
 
     The prior adds pseudo-texts, ``prior`` times as many as there are texts,
@@ -122,7 +122,7 @@ def _log_odds(counts: DataFrame, prior: float, least_z: float, most_features: in
     added = (F.col("toxic") + F.col("clean")) * prior
     odds = lambda side: F.log((F.col(side) + added) / (F.lit(sums[side] + prior * (sums["toxic"] + sums["clean"]) + 1) - F.col(side) - added))
     scored = counts.filter("feature is not null").withColumn("odds", odds("toxic") - odds("clean")).withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("toxic") + added) + 1 / (F.col("clean") + added)))
-    best = scored.filter((F.col("z") > least_z) & (F.col("odds") > 1.5)).orderBy(F.desc("z"), "feature").limit(most_features)
+    best = scored.filter((F.col("z") > least_z) & (F.col("odds") > 1.5))
     return {r["feature"]: (r["odds"], r["z"]) for r in best.select("feature", "odds", "z").collect()}
 
 
@@ -149,22 +149,27 @@ def _calibrated(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     return tuple(w.tolist())
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 40_000, least_z: float = 2.0, prior: float = 0.05, most_features: int = 100_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 40_000, least_z: float = 3.5, prior: float = 0.05) -> ToxicityModel:
     """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most about ``most_documents`` labelled documents are used, chosen by a
-    hash of the id.  Three quarters give log-odds with which the rest, unseen
-    by them, calibrates segment scores; the final log-odds come from all.  Rows with nulls
-    are passed over.  Without both kinds of labels every text scores low.
+    hash of the id, and read from the corpus once; the model holds words of
+    these only.  A feature must stand out by ``least_z`` standard deviations:
+    among so many words some look toxic by chance, and hide the toxic
+    passages.  Three quarters of the sample give log-odds with which the rest,
+    unseen by them, calibrates segment scores; the final log-odds come from
+    all.  A document with contradicting labels is toxic.  Rows with nulls are
+    passed over.  Without both kinds of labels every text scores low.
     """
-    known = labels.filter("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("_id"), "toxic").dropDuplicates(["_id"])
+    known = labels.filter("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     total = known.count()
     share = F.shiftrightunsigned(F.xxhash64(F.lit("toxicity"), "_id"), 33) / F.lit(float(1 << 31))
     # The sample's size is bounded, so its ids can be sent to every task.
     chosen = F.broadcast(known.filter(share < min(1.0, most_documents / max(total, 1))))
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
-    texts = documents.filter("text is not null").join(chosen, documents["doc_id"] == chosen["_id"]).select("doc_id", "text", (F.col("toxic") > 0).alias("toxic"), part.alias("part"))
-    learnt = lambda some: _log_odds(_text_counts(some.select("text", "toxic")), prior, least_z, most_features)
+    rows = documents.select("doc_id", "text").filter("text is not null")
+    texts = materialised(rows.join(chosen, rows["doc_id"] == chosen["_id"]).select("text", (F.col("toxic") > 0).alias("toxic"), part.alias("part")))
+    learnt = lambda some: _log_odds(_text_counts(some.select("text", "toxic")), prior, least_z)
     odds = learnt(texts.filter("part > 0"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +192,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int =
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, least_score: float = 0.5, text_column: str = "text") -> DataFrame:
     """``documents`` without the rows whose text scores ``least_score`` or more; each row is judged by itself, whatever its id."""
-    sent = for_tasks(documents, model)  # at most most_features words
+    sent = for_tasks(documents, model)  # words of the sample at most
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent()
@@ -208,7 +213,7 @@ def toxic_passages(documents: DataFrame, model: ToxicityModel, id_column: str =
     Every row is returned, repeated ones and null ids too; other columns are
     ignored.
     """
-    sent = for_tasks(documents, model)  # at most most_features words
+    sent = for_tasks(documents, model)  # words of the sample at most
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent()
