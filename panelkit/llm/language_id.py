@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.common import for_tasks, pieces
@@ -33,9 +34,18 @@ def spectrum(text: str) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
-def summed(weights: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
-    """Product of a batch of presence vectors, given by their slots and scaled to unit length, with a weight matrix."""
-    return np.array([weights[s].sum(0) / max(1, len(s)) ** 0.5 for s in slots]).reshape(len(slots), weights.shape[1])
+def summed(weights: np.ndarray, slots: list[np.ndarray], at_once: int = 128) -> np.ndarray:
+    """Product of presence vectors, given by their slots and scaled to unit length, with a weight matrix, batch by batch."""
+    out = np.zeros((len(slots), weights.shape[1]), np.float32)
+    for start in range(0, len(slots), at_once):
+        some = slots[start : start + at_once]
+        joined, sizes = np.concatenate(some), np.array([len(s) for s in some])
+        held = np.zeros(len(weights), bool)
+        held[joined] = True
+        present = np.zeros((len(some), int(held.sum())), np.float32)  # a column for each slot that the batch holds
+        present[np.repeat(np.arange(len(some)), sizes), (np.cumsum(held) - 1)[joined]] = np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
+        out[start : start + at_once] = present @ weights[held]
+    return out
 
 
 @dataclass(frozen=True)
@@ -52,12 +62,13 @@ class LanguageModel:
         return best, np.clip(values[np.arange(len(best)), best].astype(float), 0.0, 1.0)
 
 
-def fit_languages(documents: DataFrame, most_documents: int = 2000, landmarks: int = 200, ridge: float = 0.001, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", most_languages: int = 1000) -> LanguageModel:
+def fit_languages(documents: DataFrame, most_documents: int = 2000, landmarks: int = 200, ridge: float = 0.001, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", most_languages: int = 1000, least_rows: int = 10) -> LanguageModel:
     """Learn languages from the rows whose text and language are known.
 
     The kernel of two texts is the number of n-grams that both hold, over the
     geometric mean of what each holds.  About ``most_documents`` rows, chosen
-    by a hash of the id, are the sample; ``landmarks`` of them span the
+    by a hash of the id, are the sample, ``least_rows`` of each language or all
+    it has if there are fewer; ``landmarks`` of them span the
     Nyström features, on which one ridge regression per language is fitted.
     Each language has the same total weight.  The kernel is linear in the
     presence vectors, so the solution becomes one weight per n-gram slot and
@@ -70,23 +81,30 @@ def fit_languages(documents: DataFrame, most_documents: int = 2000, landmarks: i
         raise ValueError(f"more than {most_languages} languages; raise most_languages to learn them all")
     if not counts:
         return LanguageModel([], np.zeros((SLOTS, 1)))
-    # The same expected number of rows of every language, so that rare ones are learnt too.
-    each = most_documents / len(counts)
-    share = F.shiftrightunsigned(F.xxhash64(F.lit("language"), "id"), 33) / F.lit(float(1 << 31))
-    wanted = F.element_at(F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, each / r["count"])))), F.col("lang"))
+    # Equal numbers of every language, so that rare ones are learnt too.  About 30 rows more than
+    # needed are drawn of each, which leaves none without; the first ones by their hash are kept.
+    each = max(least_rows, most_documents // len(counts))
+    draw = F.xxhash64(F.lit("language"), "id")
+    share = F.shiftrightunsigned(draw, 33) / F.lit(float(1 << 31))
+    wanted = F.element_at(F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, (1.2 * each + 30) / r["count"])))), F.col("lang"))
+    drawn = known.filter(share < wanted).withColumn("_place", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))).filter(F.col("_place") <= each)
 
     def slots_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             slots = [spectrum(t).astype(np.int32) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), pa.array(slots, pa.list_(pa.int32()))], ["id", "lang", "slots"])
 
-    rows = known.filter(share < wanted).select(F.col("id").cast("long").alias("id"), "text", "lang").mapInArrow(slots_of, "id long, lang string, slots array<int>").toArrow()
+    rows = drawn.select(F.col("id").cast("long").alias("id"), "text", "lang").mapInArrow(slots_of, "id long, lang string, slots array<int>").toArrow()
     rows = rows.take(pc.sort_indices(rows, [("id", "ascending"), ("lang", "ascending")]))
     lang, slots = rows.column("lang").to_pylist(), [np.asarray(s.values) for s in rows.column("slots").combine_chunks()]
     languages = sorted(set(lang))
-    if not languages:
-        return LanguageModel([], np.zeros((SLOTS, 1)))
-    chosen = np.random.default_rng(7).permutation(len(slots))[:landmarks]
+    if len(languages) < len(counts):
+        raise RuntimeError("a language got no rows; raise least_rows")
+    # Every language has landmarks: the first rows of each, then the second ones, and so on.
+    turn, seen = np.zeros(len(lang), int), Counter()
+    for i in np.random.default_rng(7).permutation(len(lang)).tolist():
+        turn[i], seen[lang[i]] = seen[lang[i]], seen[lang[i]] + 1
+    chosen = np.argsort(turn, kind="stable")[: max(landmarks, len(languages))]
     base = np.zeros((SLOTS, len(chosen)), np.float32)  # a unit presence vector for each landmark
     for column, i in enumerate(chosen):
         base[slots[i], column] = 1 / max(1.0, len(slots[i])) ** 0.5

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 from made import documents, odd_texts, words
-from panelkit.llm.language_id import fit_languages, languages_of
+from panelkit.llm.language_id import SLOTS, fit_languages, languages_of, spectrum, summed
 from panelkit.llm.queries import document_languages, table, toxicity_scores
 from panelkit.llm.toxicity import fit_toxicity, maximal_segments, toxic_passages
 from pyspark.sql import functions as F
@@ -85,3 +85,31 @@ def test_more_languages_than_allowed_are_an_error(spark):
     assert fit_languages(rows, most_languages=2).languages == ["aa", "bb"]
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_languages(rows, most_languages=1)
+
+
+def test_contradicting_labels_mean_toxic(spark):
+    rows, labels = _labelled(spark)
+    both = labels.unionByName(labels.withColumn("toxic", F.lit(0)))
+    assert fit_toxicity(rows, both) == fit_toxicity(rows, labels)
+
+
+def test_every_language_is_learnt(spark):
+    """Invented languages, each with its own ending of words; most have a few rows only."""
+    name = lambda i: f"{chr(97 + i % 26)}{chr(97 + i // 26)}"
+    rows = [(n, " ".join(w + name(i) * 2 for w in words(n, 20)), name(i)) for n, i in enumerate([*range(300), *range(300), *range(300), *([7] * 3000)])]
+    table_of = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(table_of, least_rows=3)
+    assert len(model.languages) == 300
+    got = languages_of(table_of, model).join(table_of, "doc_id")
+    assert got.filter("lang = lang_pred").count() > 0.95 * len(rows)
+
+
+def test_batched_products_equal_the_kernel():
+    texts = ["", "a", *(" ".join(words(i, 1 + 20 * i)) for i in range(9))]
+    slots = [spectrum(t) for t in texts]
+    unit = np.zeros((SLOTS, len(slots)), np.float32)
+    for i, s in enumerate(slots):
+        unit[s, i] = 1 / max(1, len(s)) ** 0.5
+    want = [[len(set(a) & set(b)) / max(1, len(a) * len(b)) ** 0.5 for b in slots] for a in slots]
+    for at_once in (3, 100):
+        assert np.allclose(summed(unit, slots, at_once), want, atol=1e-5)
