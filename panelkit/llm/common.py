@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +14,36 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import shared_work_dir
+
 
 def materialised(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in the cluster's shared checkpoint folder.
 
-    The folder is the session's ``spark.checkpoint.dir``; only where none is
-    set, as in a local session, a fresh temporary folder is used.
+    The folder is the session's ``spark.checkpoint.dir``.  A session that runs
+    on this machine alone may do without; it gets a fresh temporary folder.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        alone = context.master.split("[")[0] == "local" and not df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-") if alone else shared_work_dir(df.sparkSession))
     return df.checkpoint()
 
 
+def with_helper_columns(*helpers: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """For an operator that adds ``helpers`` to its input while it works: columns named like them are called otherwise meanwhile."""
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(documents: DataFrame, *args: object, **options: object) -> DataFrame:
+            given = {c: f"_given_{i}" for i, c in enumerate(documents.columns) if c in helpers}
+            return operator(documents.withColumnsRenamed(given), *args, **options).withColumnsRenamed({v: k for k, v in given.items()})
+
+        return run
+
+    return wrap
+
+
 def for_tasks(df: DataFrame, value: object) -> Callable[[], object]:
     """Send a model of bounded size to every executor once; tasks call the result to get it."""
     sent = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))

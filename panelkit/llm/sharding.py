@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import materialised, running_total
+from panelkit.llm.common import materialised, running_total, with_helper_columns
 
 
 def _filled(rank: Column, room: list[int]) -> Column:
@@ -17,6 +17,7 @@ def _filled(rank: Column, room: list[int]) -> Column:
     return F.size(F.filter(F.array(*(F.lit(x) for x in ends)), lambda end: end <= rank))
 
 
+@with_helper_columns("_link", "_start", "home", "_of", "_from", "_large", "_key", "_rank", "_amount", "_block", "_base", "_of__block", "_of_shard")
 def balanced_shards(documents: DataFrame, shards: int, id_column: str = "doc_id", link: str = "link", rounds: int = 4) -> DataFrame:
     """``documents`` plus ``shard`` and ``slot``: linked rows together, row counts at most one apart.
 
@@ -27,13 +28,14 @@ def balanced_shards(documents: DataFrame, shards: int, id_column: str = "doc_id"
     a shard takes groups until its quota is full.  A group too large for any
     shard is laid over as few shards as the room left allows, and rows without
     links fill what remains.  ``slot`` numbers the rows of a shard from 0
-    without gaps.
+    without gaps.  Columns already named ``shard`` or ``slot`` are replaced.
 
     Per-shard totals, ``shards`` rows, are all that reaches the driver.
     ``documents`` should be light, as its rows are shuffled; join texts
     afterwards.  Null ids and repeated rows are placed like any other row; an
     empty table stays empty.
     """
+    documents = documents.drop("shard", "slot")
     start = F.pmod(F.xxhash64(F.lit("start"), id_column), F.lit(shards)).cast("int")
     # Rows that are equal in every column are told apart by nothing; numbering them takes any order.
     rows = materialised(documents.withColumn("_link", F.when(F.col(link).isNotNull(), F.xxhash64(F.lit("link"), link))).withColumn("_start", start))
@@ -54,12 +56,16 @@ def balanced_shards(documents: DataFrame, shards: int, id_column: str = "doc_id"
         room = [n - taken.get(i, 0) for i, n in enumerate(room)]
         homes = placed if homes is None else homes.unionByName(placed)
         open_groups = open_groups.join(placed, "_link", "left_anti")
+    # Rows meet their group's shard by link and first shard together, which spreads a large group over many tasks.
+    spread = votes.select(F.col("_link").alias("_of"), F.col("_start").alias("_from"))
+    same = (F.col("_link") == F.col("_of")) & (F.col("_start") == F.col("_from"))
     if homes is not None:
-        rows = rows.join(homes.select(F.col("_link").alias("_of"), "home"), F.col("_link") == F.col("_of"), "left").drop("_of")
+        found = spread.join(homes.select("_link", "home"), F.col("_of") == F.col("_link")).drop("_link")
+        rows = rows.join(found, same, "left").drop("_of", "_from")
     else:
         rows = rows.withColumn("home", F.lit(None).cast("int"))
-    left_over = open_groups.select(F.col("_link").alias("_of"), F.lit(True).alias("_large"))
-    rest = rows.filter("home is null").join(left_over, F.col("_link") == F.col("_of"), "left").drop("_of")
+    left_over = spread.join(open_groups.select("_link"), F.col("_of") == F.col("_link")).select("_of", "_from", F.lit(True).alias("_large"))
+    rest = rows.filter("home is null").join(left_over, same, "left").drop("_of", "_from")
     # Rows of one large group get hashes near each other, and so neighbouring places; the low bits spread them over tasks.
     own = F.xxhash64(F.lit("place"), id_column)
     low = (1 << 56) - 1
