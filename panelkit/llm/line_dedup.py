@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import mixed, pieces
+from panelkit.llm.common import mixed, pieces, with_helper_columns
 from panelkit.llm.repeated_windows import covered, repeated_ranges, with_ranges
 
 
@@ -71,6 +71,7 @@ def _dropped(lines: list[bytes], ranges: list[dict], least_words: int) -> np.nda
     return gone[follows] if len(worded) else np.zeros(len(lines), bool)
 
 
+@with_helper_columns("_of", "_ranges")
 def without_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 8) -> DataFrame:
     """``documents`` without the lines of runs that the corpus has earlier, plus ``n_lines`` and ``lines_removed``.
 

@@ -8,7 +8,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import materialised, running_total
+from panelkit.llm.common import materialised, running_total, with_helper_columns
 
 #: Exponents that one pass over the source table tries; each pass narrows the interval so many times.
 TRIES = 16
@@ -91,6 +91,7 @@ def _joined(documents: DataFrame, plan: DataFrame, source_column: str, key: Colu
     return salted.join(plan, same, "left").drop("_part", "_salt")
 
 
+@with_helper_columns("_source", "_whole", "_last", "_part", "_salt")
 def mixed_sources(documents: DataFrame, most_repeats: float = 1.5, target_entropy: float | None = None, budget: float | None = None, seed: int = 0, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
     """``documents`` as a training mixture, plus ``epoch`` and ``block``.
 
