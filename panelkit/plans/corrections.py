@@ -178,3 +178,19 @@ c AS (SELECT district_code, year, name AS indicator, COUNT(*) AS revisions,
       FROM n GROUP BY ALL)
 SELECT *, RANK() OVER (ORDER BY revisions DESC) AS churn_rank FROM c
 """
+
+
+def revision_source_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery batch's corrections were corrected again, to find batches that keep being corrected."""
+    return rev.source_churn(feed(spark, data_dir))
+
+
+REVISION_SOURCE_CHURN_SQL = f"""
+WITH n AS (SELECT revision_id, revised_at, LEAD(revised_at) OVER (PARTITION BY district_code, year, name ORDER BY revised_at, revision_id) AS next_at
+           FROM {_usable_sql()}),
+b AS (SELECT revision_id, ARG_MIN(batch_id, received_at) AS batch_id FROM panel_revisions GROUP BY revision_id),
+c AS (SELECT b.batch_id, COUNT(*) AS revisions, COUNT(next_at) AS superseded,
+             COUNT(*) FILTER (WHERE next_at <= revised_at + INTERVAL 24 HOUR) AS superseded_within_day
+      FROM n JOIN b ON n.revision_id = b.revision_id GROUP BY b.batch_id)
+SELECT *, RANK() OVER (ORDER BY superseded DESC) AS churn_rank FROM c
+"""
