@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("district_panel", "raw_sheet", "panel_revisions", "indicator_catalog", "district_population", "new_indicators")
+TABLES = ("district_panel", "raw_sheet", "panel_revisions", "indicator_catalog", "district_population", "new_indicators", "documents", "mixture_plan")
 
 
 def duck_rows(data_dir: str, sql: str):
