@@ -12,10 +12,10 @@ from panelkit.plans.corrections import REVISION_MERGE_SQL, corrected_panel
 from panelkit.plans.health import panel
 from panelkit.plans.profiles import PANEL_QUALITY_GATE_SQL, quality_gate
 from panelkit.plans.publish import Table, computed_once, publish, read_published
-from panelkit.plans.sheets import SHEET_UPSERT_PANEL_SQL, upsert_sheet
+from panelkit.plans.sheets import CSV_INGEST_SQL, SHEET_UPSERT_PANEL_SQL, sheet_winners, upsert_sheet, with_delivered
 from panelkit.plans.states import snapshot_of
-from panelkit.schema import PANEL_COLUMNS, PANEL_SCHEMA
-from panelkit.session import shared_work_dir
+from panelkit.schema import CODE, INDICATORS, PANEL_COLUMNS, PANEL_SCHEMA, YEAR
+from panelkit.session import checkpointed, shared_work_dir
 from panelkit.sources.sheet import accepted_lines, rejected_lines, type_sheet
 from panelkit.sources.tables import read_revisions, read_sheet
 
@@ -77,3 +77,49 @@ WITH merged AS ({SHEET_UPSERT_PANEL_SQL}),
 corrected AS (WITH district_panel AS (SELECT * FROM merged) SELECT * FROM ({REVISION_MERGE_SQL}))
 SELECT * FROM (WITH district_panel AS (SELECT * FROM corrected) SELECT * FROM ({PANEL_QUALITY_GATE_SQL}))
 """
+
+LOGGED = [c for c in PANEL_COLUMNS if c not in (CODE, YEAR)]
+
+
+def change_log(panel_df: DataFrame, raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every value that the next release changes, as text, with its cause.
+
+    A usable correction of the cell comes first, then a delivered line for the
+    district and round.  What remains are rows that the panel held in several
+    versions and that corrections of other cells have made equal.  A row that
+    one release lacks counts as NULL in all columns.
+    """
+    delivered = checkpointed(sheet_winners(accepted_lines(type_sheet(raw))))
+    messages = checkpointed(rev.usable_revisions(feed))
+    released = rev.apply_winners(with_delivered(panel_df, delivered), rev.cell_winners(messages))
+    clean = lambda df: quality_gate(df).where(F.col("reason").isNull())
+    row = F.struct(*[F.col(c).cast("string").alias(c) for c in LOGGED])
+    old, new = clean(panel_df).select(CODE, YEAR, row.alias("old")), clean(released).select(CODE, YEAR, row.alias("new"))
+    # At most one name per indicator, however often a cell was corrected.
+    corrected = messages.groupBy(CODE, YEAR).agg(F.collect_set("name").alias("corrected"))
+    filed = delivered.select(CODE, YEAR, F.lit(True).alias("filed"))
+    both = old.join(new, [CODE, YEAR], "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in LOGGED]
+    changed = both.join(corrected, [CODE, YEAR], "left").join(filed, [CODE, YEAR], "left").select(CODE, YEAR, "corrected", "filed", F.inline(F.array(*cells)))
+    cause = F.when(F.array_contains("corrected", F.col("column_name")), "correction").when(F.col("filed"), "file").otherwise("conflict")
+    return changed.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(CODE, YEAR, "column_name", "old_value", "new_value", cause.alias("cause"))
+
+
+def release_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release notes in full: every value in which the next release differs from the clean panel of today."""
+    return change_log(panel(spark, data_dir), read_sheet(spark, data_dir), read_revisions(spark, data_dir))
+
+
+def _changed_sql(c: str) -> str:
+    named = f"(district_code, year, '{c}') IN (SELECT (district_code, year, lower(trim(indicator))) FROM panel_revisions)" if c in INDICATORS else "FALSE"
+    return f"""SELECT district_code, year, '{c}' AS column_name, CAST(o.{c} AS VARCHAR) AS old_value, CAST(n.{c} AS VARCHAR) AS new_value,
+       CASE WHEN {named} THEN 'correction' WHEN (district_code, year) IN (SELECT (district_code, year) FROM f) THEN 'file' ELSE 'conflict' END AS cause
+FROM o FULL JOIN n USING (district_code, year) WHERE o.{c} IS DISTINCT FROM n.{c}"""
+
+
+RELEASE_CHANGE_LOG_SQL = f"""
+WITH o AS MATERIALIZED ({PANEL_QUALITY_GATE_SQL}),
+n AS MATERIALIZED ({SURVEY_RELEASE_SQL}),
+f AS MATERIALIZED (SELECT DISTINCT district_code, year FROM ({CSV_INGEST_SQL}))
+{" UNION ALL ".join(_changed_sql(c) for c in LOGGED)}
+"""

@@ -124,7 +124,11 @@ def upsert_sheet(panel_df: DataFrame, accepted: DataFrame) -> DataFrame:
     Panel rows whose key has no winning line stay, repeats kept; NULL codes
     and other round labels never match a line and stay too.
     """
-    winners = sheet_winners(accepted)
+    return with_delivered(panel_df, sheet_winners(accepted))
+
+
+def with_delivered(panel_df: DataFrame, winners: DataFrame) -> DataFrame:
+    """The panel with the rows of ``winners``' keys replaced by these, one for each key."""
     keys = winners.select(F.col(CODE).alias("__code"), F.col(YEAR).alias("__year"))
     on = (F.col(CODE) == F.col("__code")) & (F.col(YEAR) == F.col("__year"))
     kept = panel_df.join(keys, on, "left_anti")
