@@ -1,4 +1,4 @@
-"""Reports that compare districts over all indicators: estimated values, peers and types."""
+"""Reports that compare districts over all indicators: estimated values, peers, types and outliers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.likeness import estimated, known, nearest_rows, standardised, typed_rows
+from panelkit.operators.outliers import unusual_rows
 from panelkit.plans.health import CURRENT
 from panelkit.plans.profiles import panel_quality_gate
 from panelkit.schema import CODE, INDICATORS, YEAR
@@ -39,3 +40,8 @@ def district_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     """All districts in six types with similar indicators."""
     return typed_rows(current_profiles(spark, data_dir), CODE, "z", TYPES)
+
+
+def district_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each district is over all indicators together, to check the first ones for data errors."""
+    return unusual_rows(current_profiles(spark, data_dir), CODE, "z")
