@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bands per group.
-BANDS = 256
+#: Bands per group, found in two steps of STEP comparisons each.
+STEP = 16
+BANDS = STEP * STEP
 
 
 def standings(df: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
@@ -30,11 +31,14 @@ def standings(df: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
     edges = [i / BANDS for i in range(1, BANDS)]
     # One row of cuts per group, from the distinct amounts: equal ones never fill a band.
     cuts = counted.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.percentile_approx(amount, edges, 10_000).alias("_cuts"))
+    cuts = cuts.withColumn("_coarse", F.filter("_cuts", lambda cut, i: i % STEP == STEP - 1))
     same = F.lit(True)
     for c in by:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    band = F.size(F.filter("_cuts", lambda cut: cut < F.col(amount))).alias("_band")
-    banded = counted.join(cuts, same).select(*by, amount, "rows", band, as_sum(F.col(amount) * F.col("rows")).alias("_sum"))
+    below = lambda edges: F.size(F.filter(edges, lambda cut: cut < F.col(amount)))
+    near = counted.join(cuts, same).withColumn("_from", below(F.col("_coarse")) * STEP)
+    band = (F.col("_from") + below(F.slice("_cuts", F.col("_from") + 1, STEP - 1))).alias("_band")
+    banded = near.select(*by, amount, "rows", band, as_sum(F.col(amount) * F.col("rows")).alias("_sum"))
     above = Window.partitionBy(*by).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = banded.groupBy(*by, "_band").agg(F.sum("rows").alias("_n"), F.sum("_sum").alias("_t"))
     before = bands.select(

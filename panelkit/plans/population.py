@@ -11,6 +11,7 @@ from panelkit.plans.health import CURRENT, polarity
 from panelkit.plans.profiles import PANEL_QUALITY_GATE_SQL, panel_quality_gate
 from panelkit.plans.sqltext import cents, round_ratio
 from panelkit.schema import CODE, INDICATORS, STATE, YEAR
+from panelkit.session import checkpointed
 from panelkit.sources.tables import read_table
 
 COUNTS = ["women", "men", "children", "households"]
@@ -93,7 +94,7 @@ def burden(rows: DataFrame, directions: DataFrame) -> DataFrame:
 def burden_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every indicator, the districts by number of people affected in the current round, to target programmes."""
     clean = panel_quality_gate(spark, data_dir).where(F.col(YEAR) == CURRENT)
-    return burden(with_population(spark, data_dir, clean), polarity(spark, data_dir))
+    return burden(checkpointed(with_population(spark, data_dir, clean)), polarity(spark, data_dir))
 
 
 def _burden_sql(c: str) -> str:
