@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 
 from panelkit.operators.likeness import estimated, nearest_rows, standardised, typed_rows
+from panelkit.plans.likeness import current_profiles, district_typology
 
 COLUMNS = ["a", "b", "c"]
 
@@ -72,3 +75,23 @@ def test_types_are_numbered_by_size(spark):
     out = typed_rows(df, "id", "z", 4).collect()
     assert {(r.id // 100 + 1, r.type) for r in out} == {(1, 1), (2, 2), (3, 3), (4, 4)}
     assert max(r.distance for r in out) < 1e-6
+
+
+def test_district_types_are_as_close_as_the_best_of_many_starts(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    profiles = {r.district_code: r.z for r in current_profiles(spark, data_dir).collect()}
+    rows = district_typology(spark, data_dir).collect()
+    x, kind = np.array([profiles[r.district_code] for r in rows]), np.array([r.type for r in rows])
+    means = np.stack([x[kind == t].mean(axis=0) for t in range(1, 7)])
+    apart = ((x[:, None] - means) ** 2).sum(axis=2)
+    own = apart[np.arange(len(x)), kind - 1]
+    assert len(x) == len(profiles) and (own > apart.min(axis=1) + 1e-9).mean() <= 0.01
+    best = np.inf
+    for seed in range(40):
+        centres = x[np.random.default_rng(seed).permutation(len(x))[:6]]
+        for _ in range(100):
+            nearest = ((x[:, None] - centres) ** 2).sum(axis=2)
+            near = nearest.argmin(axis=1)
+            centres = np.stack([x[near == t].mean(axis=0) if (near == t).any() else centres[t] for t in range(6)])
+        best = min(best, nearest.min(axis=1).sum())
+    assert own.sum() <= 1.05 * best
