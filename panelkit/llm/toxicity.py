@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import exp, log
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ WORD = regex.compile(r"\w+")
 STEMS = (4, 5, 6)
 #: Score of a word that tells nothing; segments must outweigh the words between their toxic ones.
 DRIFT = -0.25
+#: Parts of the sample; each is scored with what the others teach.
+PARTS = 4
 
 
 def features(word: str) -> list[str]:
@@ -92,38 +95,46 @@ class ToxicityModel:
 
 
 def _text_counts(texts: DataFrame) -> DataFrame:
-    """``(feature, toxic, clean)``: toxic and clean texts that hold the feature, and the number of all texts under a null feature.
+    """``(feature, toxic, clean)``: toxic and clean texts of each part that hold the feature, and the number of all texts under a null feature.
 
     Texts count once, so one that repeats a word a thousand times says no more than another.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            counts = Counter(), Counter()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                counts[0 if toxic else 1].update({None, *(f for word in set(WORD.findall(text.lower())) for f in features(word))})
-            found = list(counts[0] | counts[1])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *(pa.array([side[f] for f in found], pa.int64()) for side in counts)], ["feature", "toxic", "clean"])
+            counts = [Counter() for _ in range(2 * PARTS)]
+            for text, toxic, part in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "part"))):
+                counts[part if toxic else PARTS + part].update({None, *(f for word in set(WORD.findall(text.lower())) for f in features(word))})
+            found = list(set().union(*counts))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *(pa.array([side[f] for f in found], pa.int64()) for side in counts)], ["feature", *sides])
 
-    return texts.mapInArrow(run, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    sides = [f"{side}_{part}" for side in ("toxic", "clean") for part in range(PARTS)]
+    sums = texts.mapInArrow(run, ", ".join(["feature string", *(f"{c} long" for c in sides)])).groupBy("feature").agg(*(F.sum(c).alias(c) for c in sides))
+    return sums.select("feature", F.array(*sides[:PARTS]).alias("toxic"), F.array(*sides[PARTS:]).alias("clean"))
 
 
-def _log_odds(counts: DataFrame, prior: float, least_z: float) -> dict[str, tuple[float, float]]:
-    """Features that more toxic texts hold than clean ones: log-odds under a Dirichlet prior, and their z-scores.
+def _log_odds(counts: DataFrame, parts: Sequence[int], by_chance: float, prior: float) -> dict[str, tuple[float, float]]:
+    """Features that more toxic texts of these parts hold than clean ones: log-odds under a Dirichlet prior, and how sure they are.
 
     The prior adds pseudo-texts, ``prior`` times as many as there are texts,
-    that hold each feature as often as the whole sample does.  Rare features so
-    need more evidence.
+    that hold each feature as often as the whole sample does.  How sure a
+    feature is comes from the likelihood ratio of two rates to one, as
+    standard deviations.  The least that counts rises with the number of
+    features compared, so that about ``by_chance`` neutral ones pass.
     """
-    counts = materialised(counts.filter("feature is null or toxic >= 3"))
+    counts = counts.select("feature", *(sum(F.col(side)[p] for p in parts).alias(side) for side in ("toxic", "clean")))
     sums = counts.filter("feature is null").first()
-    if not sums or not sums["toxic"] or not sums["clean"]:
+    counts = counts.filter("feature is not null and toxic >= 3")
+    if not sums or not sums["toxic"] or not sums["clean"] or not (compared := counts.count()):
         return {}
     added = (F.col("toxic") + F.col("clean")) * prior
     odds = lambda side: F.log((F.col(side) + added) / (F.lit(sums[side] + prior * (sums["toxic"] + sums["clean"]) + 1) - F.col(side) - added))
-    scored = counts.filter("feature is not null").withColumn("odds", odds("toxic") - odds("clean")).withColumn("z", F.col("odds") / F.sqrt(1 / (F.col("toxic") + added) + 1 / (F.col("clean") + added)))
-    best = scored.filter((F.col("z") > least_z) & (F.col("odds") > 1.5))
-    return {r["feature"]: (r["odds"], r["z"]) for r in best.select("feature", "odds", "z").collect()}
+    weighed = lambda n: F.when(n > 0, n * F.log(n.cast("double"))).otherwise(0.0)
+    fit = lambda n, of: weighed(n) + weighed(F.lit(of) - n) - weighed(F.lit(of))
+    apart = fit(F.col("toxic"), sums["toxic"]) + fit(F.col("clean"), sums["clean"]) - fit(F.col("toxic") + F.col("clean"), sums["toxic"] + sums["clean"])
+    scored = counts.select("feature", (odds("toxic") - odds("clean")).alias("odds"), F.sqrt(F.greatest(2 * apart, F.lit(0.0))).alias("z"))
+    least = NormalDist().inv_cdf(1 - min(0.5, by_chance / compared))
+    return {r["feature"]: (r["odds"], r["z"]) for r in scored.filter((F.col("z") > least) & (F.col("odds") > 1.5)).collect()}
 
 
 def _extremes(tops: np.ndarray, words: np.ndarray) -> tuple[float, float]:
@@ -137,57 +148,68 @@ def _extremes(tops: np.ndarray, words: np.ndarray) -> tuple[float, float]:
 
 
 def _calibrated(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic weights by Newton's method, with a light ridge so that separable samples converge."""
-    x = np.column_stack((np.ones(len(x)), x))
-    ridge, w = np.diag([1e-3, 0.05, 0.05]), np.zeros(3)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return tuple(w.tolist())
-
-
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 40_000, least_z: float = 3.5, prior: float = 0.05) -> ToxicityModel:
+    """Logistic weights by Newton's method, with a light ridge so that separable samples converge.
+
+    More evidence never lowers a score: a statistic that would is left out.
+    """
+    x, used = np.column_stack((np.ones(len(x)), x)), [0, 1, 2]
+    while True:
+        some, ridge, w = x[:, used], np.diag([1e-3, 0.05, 0.05])[np.ix_(used, used)], np.zeros(len(used))
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(some @ w, -30, 30)))
+            step = np.linalg.solve((some * (p * (1 - p))[:, None]).T @ some + ridge, some.T @ (toxic - p) - ridge @ w)
+            w += step
+            if np.abs(step).max() < 1e-6:
+                break
+        if len(used) == 1 or w[1:].min() >= 0:
+            weights = dict(zip(used, w.tolist()))
+            return weights[0], weights.get(1, 0.0), weights.get(2, 0.0)
+        del used[1 + int(w[1:].argmin())]
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 40_000, by_chance: float = 0.1, prior: float = 0.05) -> ToxicityModel:
     """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     At most about ``most_documents`` labelled documents are used, chosen by a
     hash of the id, and read from the corpus once; the model holds words of
-    these only.  A feature must stand out by ``least_z`` standard deviations:
-    among so many words some look toxic by chance, and hide the toxic
-    passages.  Three quarters of the sample give log-odds with which the rest,
-    unseen by them, calibrates segment scores; the final log-odds come from
-    all.  A document with contradicting labels is toxic.  Rows with nulls are
-    passed over.  Without both kinds of labels every text scores low.
+    these only.  A feature must stand out so far that about ``by_chance`` of
+    all would by chance: such words would hide the toxic passages.  Each
+    quarter of the sample is scored with log-odds of the other three, which
+    calibrates segment scores on texts that the log-odds haven't seen; the
+    final log-odds come from all.  A document with contradicting labels is
+    toxic.  Rows with nulls are passed over.  Without both kinds of labels
+    every text scores low.
     """
     known = labels.filter("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").alias("toxic"))
     total = known.count()
     share = F.shiftrightunsigned(F.xxhash64(F.lit("toxicity"), "_id"), 33) / F.lit(float(1 << 31))
     # The sample's size is bounded, so its ids can be sent to every task.
     chosen = F.broadcast(known.filter(share < min(1.0, most_documents / max(total, 1))))
-    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
+    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS)).cast("int")
     rows = documents.select("doc_id", "text").filter("text is not null")
     texts = materialised(rows.join(chosen, rows["doc_id"] == chosen["_id"]).select("text", (F.col("toxic") > 0).alias("toxic"), part.alias("part")))
-    learnt = lambda some: _log_odds(_text_counts(some.select("text", "toxic")), prior, least_z)
-    odds = learnt(texts.filter("part > 0"))
+    counts = materialised(_text_counts(texts).filter(F.col("feature").isNull() | (sum(F.col("toxic")[p] for p in range(PARTS)) >= 3)))
+    learnt = lambda parts: _log_odds(counts, parts, by_chance, prior)
+    unseen = [learnt([p for p in range(PARTS) if p != part]) for part in range(PARTS)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(odds)
+        scores = [WordScores(odds) for odds in unseen]
         for batch in pieces(batches, "text"):
-            rows = [(w := np.fromiter(map(scores.__getitem__, WORD.findall(t.lower())), float), [s for *_, s in maximal_segments(w)]) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([len(w) for w, _ in rows]), pa.array([s for _, s in rows], pa.list_(pa.float64()))], ["toxic", "words", "segments"])
+            values = [np.fromiter(map(scores[p].__getitem__, WORD.findall(t.lower())), float) for t, p in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist())]
+            segments = [[s for *_, s in maximal_segments(v)] for v in values]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([len(v) for v in values]), pa.array(segments, pa.list_(pa.float64()))], ["toxic", "words", "segments"])
 
-    sample = texts.filter("part = 0").select("text", "toxic").mapInArrow(run, "toxic boolean, words long, segments array<double>").collect()
+    odds = learnt(range(PARTS))
+    sample = texts.mapInArrow(run, "toxic boolean, words long, segments array<double>").collect()
     toxic = np.array([r["toxic"] for r in sample], float)
     if not len(toxic) or not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(odds, 1.0, 0.01, (-3.0, 4.0, 1.0) if odds else (-5.0, 0.0, 0.0))
+        return ToxicityModel(odds, 1.0, 0.01, (-5.0, 0.0, 0.0))
     tops, words = np.array([max(r["segments"], default=0.0) for r in sample]), np.array([r["words"] for r in sample])
     decay, scale = _extremes(tops[toxic == 0], words[toxic == 0])
     model = ToxicityModel(odds, decay, scale, (0.0, 0.0, 0.0))
     strong = [[e for s in r["segments"] if (e := model.evidence(s, r["words"])) > 3.0] for r in sample]
     x = np.array([[min(sum(s), 40.0) / 10, min(len(s), 5)] for s in strong])
-    return ToxicityModel(learnt(texts), decay, scale, _calibrated(x, toxic))
+    return ToxicityModel(odds, decay, scale, _calibrated(x, toxic))
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, least_score: float = 0.5, text_column: str = "text") -> DataFrame:

@@ -59,6 +59,15 @@ def test_toxicity_without_labels_is_low(spark):
     assert toxic_passages(rows.limit(0), fit_toxicity(rows.limit(0), labels)).count() == 0
 
 
+def test_few_labels_still_rank_toxic_texts_first(spark):
+    """Twelve toxic texts, each with one of two insults made up for the test."""
+    texts = [" ".join([*words(i, 40), *([("blarg", "snorf")[i % 2]] if i % 7 < 1 else [])]) for i in range(84)]
+    labels = spark.createDataFrame([(i, int(i % 7 < 1)) for i in range(84)], "doc_id long, toxic int")
+    new = documents(spark, [" ".join([*words(2000 + i, 40), *(["blarg"] if i < 5 else [])]) for i in range(20)])
+    scores = [r["score"] for r in toxic_passages(new, fit_toxicity(documents(spark, texts), labels)).orderBy("doc_id").collect()]
+    assert min(scores[:5]) > max(scores[5:])
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.01"
     toxic = toxicity_scores(spark, folder).join(table(spark, folder, "labels"), "doc_id").filter("held_out").toPandas()
