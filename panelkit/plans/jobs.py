@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators import revisions as rev
-from panelkit.operators.reshape import pivot_rounds, unpivot_panel
+from panelkit.operators.reshape import pivot_rounds
 from panelkit.operators.scoring import weighted_rows
 from panelkit.plans.health import AMENITY_WEIGHTS, BASE, CURRENT, panel
 from panelkit.plans.profiles import quality_gate
@@ -142,9 +142,13 @@ LONG_SCHEMA = T.StructType(
 
 
 def publish_long_panel(spark: SparkSession, panel_df: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Publish the panel in long form, partitioned by indicator."""
-    long = unpivot_panel(panel_df, [YEAR, STATE, DISTRICT, CODE], INDICATORS)
-    tables = {"long": Table(long, ["indicator"], LONG_COLUMNS, LONG_SCHEMA)}
+    """Publish the panel in long form, partitioned by indicator.
+
+    Each indicator is written from its own column, so the long rows, many
+    times the panel, are neither moved nor sorted.
+    """
+    parts = {c: panel_df.select(YEAR, STATE, DISTRICT, CODE, F.col(c).alias("value")) for c in INDICATORS}
+    tables = {"long": Table(parts, ["indicator"], LONG_COLUMNS, LONG_SCHEMA)}
     paths = publish(spark, root, "long_panel", tables)
     return _published(spark, paths, tables)
 
