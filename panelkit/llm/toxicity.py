@@ -172,8 +172,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int =
 
     At most about ``most_documents`` labelled documents are used, chosen by a
     hash of the id, and read from the corpus once; the model holds words of
-    these only.  A feature must stand out so far that about ``by_chance`` of
-    all would by chance: such words would hide the toxic passages.  Each
+    these only.  A feature must stand out so far that ``by_chance`` neutral
+    ones are expected to pass: such words would hide the toxic passages.  Each
     quarter of the sample is scored with log-odds of the other three, which
     calibrates segment scores on texts that the log-odds haven't seen; the
     final log-odds come from all.  A document with contradicting labels is
