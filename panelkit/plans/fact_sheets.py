@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.exact import signed_gain
 from panelkit.operators.likeness import known
-from panelkit.operators.reshape import pivot_rounds, stack_indicators
+from panelkit.operators.reshape import pivot_rounds
 from panelkit.plans.health import BASE, CURRENT
 from panelkit.plans.profiles import PANEL_QUALITY_GATE_SQL, panel_quality_gate
 from panelkit.plans.publish import Table, publish, read_published
 from panelkit.plans.sqltext import mean_rounded
 from panelkit.schema import CODE, DISTRICT, INDICATORS, STATE, YEAR
-from panelkit.session import shared_work_dir
+from panelkit.session import shared_work_dir, stored
 from panelkit.sources.tables import read_catalog
 
 SHEET_COLUMNS = [
@@ -22,46 +27,86 @@ SHEET_COLUMNS = [
 ]
 
 
+#: Districts that are compared with their state's values at once, and that one task writes.
+SLICE, TASK = 15_000, 30_000
+PLACED = "code long, state string, district string, base array<int>, current array<int>, ranks array<long>, means array<int>, counts array<long>"
+
+
+def _placed(higher: list[bool]):
+    """A function that adds ranks and state means to districts of one state, given how often the state has each value."""
+    width = len(higher)
+
+    def place(districts: pa.Table, values: pa.Table) -> pa.Table:
+        fields = ["code", "state", "district", "base", "current"]
+        n, indicators, found, times = len(districts), *(values.column(c).to_numpy() for c in ("indicator", "value", "n"))
+        current = pc.list_flatten(districts.column("current")).to_numpy().reshape(n, width)
+        ranks, means, counts = np.zeros((n, width), np.int64), np.full((n, width), -1, np.int32), np.zeros((n, width), np.int64)
+        for i in range(width):
+            at = indicators == i
+            order = np.argsort(found[at])
+            value, held = found[at][order], np.append(0, np.cumsum(times[at][order]))
+            below, upto = (held[np.searchsorted(value, current[:, i], side)] for side in ("left", "right"))
+            ranks[:, i] = np.where(current[:, i] < 0, 0, 1 + (held[-1] - upto if higher[i] else below))
+            counts[:, i] = held[-1]
+            if held[-1]:
+                means[:, i] = (2 * (value.astype(np.int64) @ times[at][order]) + 10 * held[-1]) // (20 * held[-1])
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(a.ravel()), width).cast(pa.list_(t)) for a, t in ((ranks, pa.int64()), (means, pa.int32()), (counts, pa.int64()))]
+        return pa.table([*(districts.column(c) for c in fields), *lists], [*fields, "ranks", "means", "counts"])
+
+    return place
+
+
 def fact_sheets(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per district measured in the current round and indicator.
 
     ``clean`` has at most one row per district and round.  Values outside 0 to
-    100 count as missing.  Ranks and means come from the number of districts
-    at each value, at most 10,001 in a state, so no task sorts a state's districts.
+    100 count as missing.  Districts move as one row, with their values in
+    hundredths (-1 if missing), and are cut into single indicators at the very
+    end.  Ranks and means come from the number of districts at each value, at
+    most 10,001 in a state, so no task holds all of a state's districts.
     """
     listed = catalog.where(F.col("column_name").isin(*INDICATORS)).groupBy(F.col("column_name").alias("indicator"))
-    directions = listed.agg(F.max("label").alias("label"), F.max(F.col("polarity") == "higher").alias("higher"))
-    usable = clean.select(YEAR, STATE, DISTRICT, CODE, *[F.when(known(c), F.col(c)).alias(c) for c in INDICATORS])
-    measured = usable.withColumn("present", F.lit(1))
-    wide = pivot_rounds(measured, CODE, YEAR, {BASE: "base", CURRENT: "current"}, [*INDICATORS, "present"], [STATE, DISTRICT], "current")
-    fields = {"base_value": "{}_base", "current_value": "{}_current"}
-    long = stack_indicators(wide.where(F.col("present_current") == 1), [CODE, STATE, DISTRICT], fields, INDICATORS)
-    long = long.join(F.broadcast(directions), "indicator")
-
-    hundredths = F.coalesce((F.col("current_value") * 100).cast("long"), F.lit(0))
-    counted = long.groupBy(STATE, "indicator", "higher", "current_value").agg(F.count("current_value").alias("n"))
-    counted = counted.withColumn("total", hundredths * F.col("n"))
-    state = Window.partitionBy(STATE, "indicator")
-    better = state.orderBy(F.desc(F.when(F.col("higher"), F.col("current_value")).otherwise(-F.col("current_value"))))
-    ahead = F.coalesce(F.sum("n").over(better.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = counted.select(
-        F.col(STATE).alias("_state"),
-        F.col("indicator").alias("_indicator"),
-        F.col("current_value").alias("_value"),
-        F.sum("n").over(state).alias("state_districts"),
-        F.sum("total").over(state).alias("state_total"),
-        F.when(F.col("current_value").isNotNull(), ahead + 1).alias("state_rank"),
+    directions = {r["indicator"]: r for r in listed.agg(F.max("label").alias("label"), F.max(F.col("polarity") == "higher").alias("higher")).collect()}
+    names = [c for c in INDICATORS if c in directions]
+    higher = [bool(directions[c]["higher"]) for c in names]
+    usable = clean.select(YEAR, STATE, DISTRICT, CODE, *[F.when(known(c), F.col(c)).alias(c) for c in names])
+    wide = pivot_rounds(usable.withColumn("present", F.lit(1)), CODE, YEAR, {BASE: "base", CURRENT: "current"}, [*names, "present"], [STATE, DISTRICT], "current")
+    hundredths = lambda suffix: F.array(*[F.coalesce((F.col(f"{c}_{suffix}") * 100).cast("int"), F.lit(-1)) for c in names]).cast("array<int>").alias(suffix)
+    state_key = F.coalesce(F.concat(F.lit("="), STATE), F.lit("")).alias("key")
+    measured = wide.where(F.col("present_current") == 1)
+    districts = stored(measured.select(state_key, F.col(CODE).alias("code"), F.col(STATE).alias("state"), F.col(DISTRICT).alias("district"), hundredths("base"), hundredths("current")))
+
+    # One row for the country, and one per state with the number of its slices.
+    each = [F.when(F.col("current")[i] >= 0, F.col("current")[i].cast("long")) for i in range(len(names))]
+    size, *sums = districts.agg(F.count(F.lit(1)), *[f(c) for c in each for f in (F.sum, F.count)]).first()
+    slices = F.broadcast(districts.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / SLICE).cast("int").alias("slices")))
+    tasks = -(-size // TASK) or 1
+    values = districts.select("key", F.posexplode("current").alias("indicator", "value")).where(F.col("value") >= 0)
+    counted = values.groupBy("key", "indicator", "value").agg(F.count(F.lit(1)).alias("n")).join(slices, "key")
+    counted = counted.select(F.col("key").alias("of_key"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("of_slice"), "indicator", "value", "n")
+    sliced = districts.join(slices, "key").withColumn("slice", F.pmod(F.xxhash64("code"), F.col("slices")).cast("int")).drop("slices")
+    left, right = (df.repartition(tasks, *by).groupBy(*by) for df, by in ((sliced, ["key", "slice"]), (counted, ["of_key", "of_slice"])))
+    placed = left.cogroup(right).applyInArrow(_placed(higher), PLACED)
+
+    national = [(2 * total + 10 * n) // (20 * n) if n else -1 for total, n in zip(sums[::2], sums[1::2])]
+    of_indicator = lambda values, kind: F.array(*map(F.lit, values)).cast(f"array<{kind}>")[F.col("i")]
+    exact = lambda c, kind, parts: F.when(c >= 0, (c / F.lit(Decimal(parts))).cast(kind))
+    single = placed.select("code", "state", "district", F.posexplode(F.arrays_zip("base", "current", "ranks", "means", "counts")).alias("i", "c"))
+    valued = single.select("*", exact(F.col("c.base"), "decimal(9,2)", 100).alias("base_value"), exact(F.col("c.current"), "decimal(9,2)", 100).alias("current_value"))
+    return valued.select(
+        F.col("code").alias(CODE),
+        F.col("state").alias(STATE),
+        F.col("district").alias(DISTRICT),
+        of_indicator(names, "string").alias("indicator"),
+        of_indicator([directions[c]["label"] for c in names], "string").alias("label"),
+        "base_value",
+        "current_value",
+        signed_gain("base_value", "current_value", of_indicator(higher, "boolean")).cast("decimal(10,2)").alias("improvement"),
+        exact(F.col("c.means"), "decimal(10,1)", 10).alias("state_mean"),
+        exact(of_indicator(national, "int"), "decimal(10,1)", 10).alias("national_mean"),
+        F.col("c.counts").alias("state_districts"),
+        F.when(F.col("c.ranks") > 0, F.col("c.ranks")).alias("state_rank"),
     )
-    national = counted.groupBy("indicator").agg(F.sum("n").alias("districts"), F.sum("total").alias("district_total"))  # one row per indicator
-
-    def mean(total: str, count: str):  # of hundredths, in whole numbers
-        return F.when(F.col(count) > 0, F.expr(f"(2 * {total} + 10 * {count}) div (20 * {count})") / 10).cast("decimal(10,1)")
-
-    same = long[STATE].eqNullSafe(F.col("_state")) & (long["indicator"] == F.col("_indicator")) & long["current_value"].eqNullSafe(F.col("_value"))
-    rows = long.join(placed, same).join(F.broadcast(national), "indicator")
-    improvement = signed_gain("base_value", "current_value", F.col("higher")).cast("decimal(10,2)")
-    means = {"improvement": improvement, "state_mean": mean("state_total", "state_districts"), "national_mean": mean("district_total", "districts")}
-    return rows.withColumns(means).select(*SHEET_COLUMNS)
 
 
 def publish_fact_sheets(spark: SparkSession, clean: DataFrame, catalog: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -71,14 +116,14 @@ def publish_fact_sheets(spark: SparkSession, clean: DataFrame, catalog: DataFram
     it, as names can be missing, empty or too long for a folder.
     """
     folder = F.concat_ws("-", F.substring(STATE, 1, 40), F.lower(F.hex(F.xxhash64(STATE))))
-    tables = {"sheets": Table(fact_sheets(clean, catalog).withColumn("state_folder", folder), ["state_folder"], SHEET_COLUMNS)}
+    tables = {"sheets": Table(fact_sheets(clean, catalog).withColumn("state_folder", folder), ["state_folder"], SHEET_COLUMNS, together=True)}
     paths = publish(spark, root, "fact_sheets", tables)
     return {name: read_published(spark, paths[name], tables[name]) for name in tables}
 
 
 def district_fact_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the fact sheets of all districts measured in the current round."""
-    return publish_fact_sheets(spark, panel_quality_gate(spark, data_dir), read_catalog(spark, data_dir), shared_work_dir(spark))["sheets"]
+    return publish_fact_sheets(spark, panel_quality_gate(spark, data_dir, [CODE]), read_catalog(spark, data_dir), shared_work_dir(spark))["sheets"]
 
 
 def _sheet_sql(c: str) -> str:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from panelkit.plans.fact_sheets import publish_fact_sheets
+from panelkit.operators.reshape import pivot_rounds
+from panelkit.plans.fact_sheets import fact_sheets, publish_fact_sheets
 from panelkit.plans.profiles import panel_quality_gate
 from panelkit.plans.release import change_log
 from panelkit.sources.tables import read_catalog, read_panel, read_revisions, read_sheet
@@ -24,3 +25,18 @@ def test_each_state_has_its_own_folder(spark, data_root, scratch):
         folders.setdefault(r.folder, []).append(r.state_name)
     assert "" not in folders and all(len(states) == 1 for states in folders.values())
     assert len(folders) == sheets.select("state_name").distinct().count() > 1
+
+
+def test_rows_move_once_until_their_rounds_are_side_by_side(spark, data_root):
+    clean = panel_quality_gate(spark, os.path.join(data_root, "sf0.001"), ["district_code"])
+    wide = pivot_rounds(clean, "district_code", "year", {"2014-15": "base", "2019-20": "current"}, ["mc_anc_4"])
+    assert wide._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_ranks_of_states_in_many_slices(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    sheets = lambda: sorted(map(str, fact_sheets(panel_quality_gate(spark, data_dir), read_catalog(spark, data_dir)).collect()))
+    whole = sheets()
+    monkeypatch.setattr("panelkit.plans.fact_sheets.SLICE", 7)
+    monkeypatch.setattr("panelkit.plans.fact_sheets.TASK", 20)
+    assert sheets() == whole
