@@ -91,10 +91,14 @@ def balance_effect(panel_df: DataFrame, directions: DataFrame) -> DataFrame:
     """Each state's change over all values, over districts measured in both rounds, and the difference.
 
     Values are summed per state and district first, so a state with most rows
-    is spread over all tasks; the second sum takes one row per district.
+    is spread over all tasks; the second sum takes one row per district.  Rows
+    move before they are summed, as the sums take several times their room;
+    those without a district code, which are never paired, are spread by a hash.
     """
     aggs = [a.alias(f"{s}__{c}") for c in INDICATORS for s, a in zip(SUMS, _round_sums(F.col(c)))]
-    districts = panel_df.where(F.col(YEAR).isin(BASE, CURRENT)).groupBy(STATE, CODE).agg(*aggs)
+    measured = panel_df.where(F.col(YEAR).isin(BASE, CURRENT)).select(YEAR, STATE, CODE, *INDICATORS)
+    spread = measured.withColumn("__spread", F.when(F.col(CODE).isNull(), F.xxhash64(*INDICATORS)))
+    districts = spread.repartition(STATE, CODE, "__spread").groupBy(STATE, CODE, "__spread").agg(*aggs)
     long = stack_indicators(districts, [STATE, CODE], {s: f"{s}__{{}}" for s in SUMS}, INDICATORS)
     both = F.col(CODE).isNotNull() & (F.col("base_n") > 0) & (F.col("current_n") > 0)
     sums = long.groupBy(STATE, "indicator").agg(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from panelkit.operators.intervals import change_intervals
-from panelkit.plans.comparability import state_change_intervals
+from panelkit.plans.comparability import state_balance_effect, state_change_intervals
 
 
 def redrawn(base: np.ndarray, current: np.ndarray, times: int = 40_000) -> tuple[float, float]:
@@ -53,3 +53,8 @@ def test_state_intervals(spark, data_root):
     assert len(rows) == len(keys) == 22 * len({s for s, _ in keys})
     assert all((r["change"] is None) == (r["low"] is None) == (r["high"] is None) for r in rows)
     assert all(r["low"] <= r["high"] for r in rows if r["change"] is not None)
+
+
+def test_balance_effect_moves_rows_before_it_sums_them(spark, data_root):
+    plan = state_balance_effect(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning(state_name") > plan.rindex("partial_sum(")
