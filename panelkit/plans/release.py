@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import revisions as rev
 from panelkit.plans.corrections import REVISION_MERGE_SQL, corrected_panel
 from panelkit.plans.health import panel
-from panelkit.plans.profiles import PANEL_QUALITY_GATE_SQL, quality_gate
+from panelkit.plans.profiles import PANEL_QUALITY_GATE_SQL, clean_rows, quality_gate
 from panelkit.plans.publish import Table, computed_once, publish, read_published
 from panelkit.plans.sheets import CSV_INGEST_SQL, SHEET_UPSERT_PANEL_SQL, sheet_winners, upsert_sheet, with_delivered
 from panelkit.plans.states import snapshot_of
@@ -92,9 +92,8 @@ def change_log(panel_df: DataFrame, raw: DataFrame, feed: DataFrame) -> DataFram
     delivered = checkpointed(sheet_winners(accepted_lines(type_sheet(raw))))
     messages = checkpointed(rev.usable_revisions(feed))
     released = rev.apply_winners(with_delivered(panel_df, delivered), rev.cell_winners(messages))
-    clean = lambda df: quality_gate(df).where(F.col("reason").isNull())
     row = F.struct(*[F.col(c).cast("string").alias(c) for c in LOGGED])
-    old, new = clean(panel_df).select(CODE, YEAR, row.alias("old")), clean(released).select(CODE, YEAR, row.alias("new"))
+    old, new = clean_rows(panel_df).select(CODE, YEAR, row.alias("old")), clean_rows(released).select(CODE, YEAR, row.alias("new"))
     # At most one name per indicator, however often a cell was corrected.
     corrected = messages.groupBy(CODE, YEAR).agg(F.collect_set("name").alias("corrected"))
     filed = delivered.select(CODE, YEAR, F.lit(True).alias("filed"))

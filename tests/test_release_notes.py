@@ -7,7 +7,7 @@ import os
 from panelkit.operators.reshape import pivot_rounds
 from panelkit.plans.fact_sheets import fact_sheets, publish_fact_sheets
 from panelkit.plans.profiles import panel_quality_gate
-from panelkit.plans.release import change_log
+from panelkit.plans.release import change_log, release_change_log
 from panelkit.sources.tables import read_catalog, read_panel, read_revisions, read_sheet
 
 
@@ -40,3 +40,9 @@ def test_ranks_of_states_in_many_slices(spark, data_root, monkeypatch):
     monkeypatch.setattr("panelkit.plans.fact_sheets.SLICE", 7)
     monkeypatch.setattr("panelkit.plans.fact_sheets.TASK", 20)
     assert sheets() == whole
+
+
+def test_releases_are_not_dealt_by_all_their_columns(spark, data_root):
+    plan = release_change_log(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not any("mc_anc_4" in line for line in dealt)
