@@ -85,6 +85,15 @@ class HiddenMarkov:
         counts = np.stack([np.bincount(where, state[:, s], len(found)) for s in range(len(self.start))], axis=1)
         return first.sum(0), moved * self.moves, found, counts
 
+    def expected_pair_counts(self, first: np.ndarray, second: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One expectation step over pairs of neighbouring symbols and how often each occurs: start, move and symbol counts."""
+        before, after = self.start * self.shown[first], self.shown[second]
+        ahead = before @ self.moves
+        after *= (times / (ahead * after).sum(1))[:, None]
+        earlier, later = before * (after @ self.moves.T), ahead * after
+        counts = np.stack([np.bincount(x, w[:, s], len(self.shown)) for s in range(len(self.start)) for x, w in ((first, earlier), (second, later))], axis=1)
+        return earlier.sum(0), before.T @ after * self.moves, counts[:, ::2] + counts[:, 1::2]
+
     @staticmethod
     def from_counts(start: np.ndarray, moves: np.ndarray, shown: np.ndarray, usual: np.ndarray, prior: float) -> HiddenMarkov:
         """One maximisation step; ``prior`` pseudo-symbols per state follow the ``usual`` distribution, so none is impossible."""

@@ -24,8 +24,10 @@ END = b""
 UNSEEN = 0.1
 #: Tokens of a stretch in which long texts are learnt, and of the stretches learnt at once.
 STRETCH, AT_ONCE = 512, 1 << 18
-#: Baum-Welch steps on the first texts, and pseudo-tokens that every state shows as the whole corpus does.
-FIRST_STEPS, PRIOR = 8, 50.0
+#: Steps over pairs of neighbouring symbols before the one over whole texts, and pseudo-tokens that every state shows as the whole corpus does.
+PAIR_STEPS, PRIOR = 24, 50.0
+#: Tasks of a step over pairs, at most.
+PAIR_TASKS = 12
 #: Arrow types of the rows that texts and their rare words become.
 KINDS = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.float64(), pa.float64()]
 
@@ -131,22 +133,88 @@ def _trained(texts: DataFrame, model: Symbols) -> Symbols:
         used = np.flatnonzero(totals.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(list(totals[used]), pa.list_(pa.float64()))], ["place", "counts"])
 
-    sums = texts.mapInArrow(run, "place int, counts array<double>").groupBy("place").agg(F.array(*(F.sum(F.col("counts")[s]) for s in range(states))).alias("counts"))
+    return _summed(texts.mapInArrow(run, "place int, counts array<double>"), model)
+
+
+def _summed(found: DataFrame, model: Symbols) -> Symbols:
+    """The model that follows from the tasks' expected counts."""
+    states, size = len(model.hidden.start), len(model.mass)
+    sums = found.groupBy("place").agg(F.array(*(F.sum(F.col("counts")[s]) for s in range(states))).alias("counts"))
     totals = np.zeros((size + 1 + states, states))
-    found = sums.toArrow()
-    if found.num_rows:
-        totals[np.asarray(found.column("place"))] = matrix(found.column("counts"))
+    rows = sums.toArrow()
+    if rows.num_rows:
+        totals[np.asarray(rows.column("place"))] = matrix(rows.column("counts"))
     return replace(model, hidden=HiddenMarkov.from_counts(totals[size], totals[size + 1 :], totals[:size], model.mass / model.mass.sum(), PRIOR))
 
 
-def fit_text_model(documents: DataFrame, states: int = 16, own_words: int = 1 << 14, endings: int = 1 << 10, common_words: int = 1 << 17, first_texts: int = 10_000, text_column: str = "text") -> TextModel:
+def symbol_pairs(texts: DataFrame, model: Symbols) -> DataFrame:
+    """``(pair, n)``: how often each symbol follows each other one; the end comes before a text's first word."""
+    size, sent = len(model.mass), for_tasks(texts, model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = sent()
+        waiting: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
+
+        held = 0
+        for batch in pieces(batches, "text"):
+            for text in batch.column("text").to_pylist():
+                words = tokens(text)
+                symbols = fitted.symbols(words, fitted.numbers(words))
+                waiting.append(np.roll(symbols, 1) * size + symbols)
+                held += len(symbols)
+            if held > 1 << 23:
+                yield counted()
+                held = 0
+        if waiting:
+            yield counted()
+
+    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+def _trained_on_pairs(pairs: DataFrame, model: Symbols) -> Symbols:
+    """One step over the pairs of the whole corpus."""
+    size, sent = len(model.mass), for_tasks(pairs, model.hidden)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hidden = sent()
+        totals = np.zeros((size + 1 + len(hidden.start), len(hidden.start)))
+        waiting: list[pa.RecordBatch] = []
+
+        def learn() -> None:
+            found = pa.Table.from_batches(waiting)
+            first, second = np.divmod(found.column("pair").to_numpy(), size)
+            start, moves, shown = hidden.expected_pair_counts(first, second, found.column("n").to_numpy())
+            totals[:size] += shown
+            totals[size] += start
+            totals[size + 1 :] += moves
+            waiting.clear()
+
+        for batch in batches:
+            waiting.append(batch)
+            if sum(b.num_rows for b in waiting) > 1 << 17:
+                learn()
+        if waiting:
+            learn()
+        used = np.flatnonzero(totals.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(list(totals[used]), pa.list_(pa.float64()))], ["place", "counts"])
+
+    return _summed(pairs.mapInArrow(run, "place int, counts array<double>"), model)
+
+
+def fit_text_model(documents: DataFrame, states: int = 16, own_words: int = 1 << 14, endings: int = 1 << 10, common_words: int = 1 << 17, text_column: str = "text") -> TextModel:
     """Learn word counts and a hidden Markov model from all ``documents``; a null text counts as an empty one.
 
     Counts of all words stay in a table.  Tasks get up to ``common_words`` most
     frequent ones, and the hidden model's ``own_words + endings`` symbols in
     ``states`` states, so what is sent to them doesn't grow with the corpus.
-    About ``first_texts`` texts, chosen by a hash, find out what the states
-    are in a few Baum-Welch steps; the last step then takes the whole corpus.
+    Every step takes the whole corpus: the first ones find out what the states
+    are from how often each symbol follows each other one, which is counted
+    once; the last one is a Baum-Welch step over the texts.
     Long texts are learnt in stretches.  Without documents every word is as
     unlikely as any other.
     """
@@ -174,10 +242,9 @@ def fit_text_model(documents: DataFrame, states: int = 16, own_words: int = 1 <<
     hidden = HiddenMarkov.from_counts(np.ones(states), np.ones((states, states)) + states * np.eye(states), apart, usual, 1e-4)
     symbols = Symbols(known, seen, own, mass, hidden)
     if ended:
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit("first"), "text"), 33) / F.lit(float(1 << 31))
-        first = materialised(texts.filter(draw < first_texts / ended).repartition(8))
-        for _ in range(FIRST_STEPS):
-            symbols = _trained(first, symbols)
+        pairs = materialised(symbol_pairs(texts, symbols)).coalesce(PAIR_TASKS)  # each task sends counts of all symbols
+        for _ in range(PAIR_STEPS):
+            symbols = _trained_on_pairs(pairs, symbols)
         symbols = _trained(texts, symbols)
     return TextModel(counts, total, distinct, symbols)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from made import documents, odd_texts, words
 from panelkit.llm.hidden_markov import HiddenMarkov
-from panelkit.llm.text_likelihood import fit_text_model, text_likelihoods, tokens
+from panelkit.llm.text_likelihood import fit_text_model, symbol_pairs, text_likelihoods, tokens
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,14 @@ def test_likelihood_and_counts_equal_the_sum_over_all_paths(model):
     assert np.allclose(got[0], start) and np.allclose(got[1], moves) and got[2].tolist() == [0, 1, 2, 3, 4] and np.allclose(got[3], shown)
 
 
+def test_pair_counts_equal_those_of_two_step_sequences(model):
+    pairs, times = np.array([[0, 1], [4, 4], [2, 3]]), np.array([3, 1, 2])
+    start, moves, shown = model.expected_pair_counts(*pairs.T, times)
+    repeated = np.repeat(pairs, times, axis=0)
+    got = model.expected_counts(repeated.ravel(), np.full(len(repeated), 2))
+    assert np.allclose(got[0], start) and np.allclose(got[1], moves) and np.allclose(got[3], shown[got[2]])
+
+
 def test_long_sequences_do_not_underflow(model):
     long = np.tile([0, 1, 2, 3, 4], 2000)
     part = model.log10_likelihood(long, np.array([len(long)]))[0]
@@ -74,6 +82,19 @@ def test_probabilities_of_unseen_texts(spark, sizes):
     assert all(r["score"] > r["base_score"] + 5 for r in got[:40])
 
 
+def test_every_text_shapes_the_states(spark):
+    """Pairs are counted over all texts, with the end before each first word."""
+    texts = two_languages(50, 2)
+    symbols = fit_text_model(documents(spark, texts), states=2).symbols
+    size, expected = len(symbols.mass), Counter()
+    for text in texts:
+        found = tokens(text.encode())
+        places = symbols.symbols(found, symbols.numbers(found)).tolist()
+        expected.update(a * size + b for a, b in zip([places[-1], *places], places))
+    raw = documents(spark, texts).selectExpr("cast(text AS binary) AS text")
+    assert {r["pair"]: r["n"] for r in symbol_pairs(raw, symbols).collect()} == expected
+
+
 def test_symbols_share_all_probability(spark):
     """One-token continuations of any text, unseen words of every ending included, sum to one."""
     fitted = fit_text_model(documents(spark, two_languages(60, 1)), states=3, own_words=40, endings=4, common_words=60)
