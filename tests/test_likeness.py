@@ -6,8 +6,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.operators.likeness import estimated, nearest_rows, standardised, typed_rows
+from panelkit.operators.likeness import dealt_to_cells, estimated, nearest_rows, standardised, typed_rows
 from panelkit.plans.likeness import current_profiles, district_typology
 
 COLUMNS = ["a", "b", "c"]
@@ -62,6 +63,19 @@ def test_nearest_rows_stay_near_in_tables_of_many_blocks(spark):
     assert (got["distance"].to_numpy().reshape(-1, 3).sum(0) <= 1.1 * true.sum(0)).all()
 
 
+def test_rows_compared_with_each_one_do_not_grow_with_the_table_or_its_copies(spark):
+    x = np.random.default_rng(3).normal(size=(16000, 6))
+    x[:6000] = x[0]  # repeated rows
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    for size in (8000, 16000):
+        dealt = dealt_to_cells(df.where(f"id >= {16000 - size}"), "id", "v", 100, 2)
+        cells = dealt.groupBy("cell").agg(F.count_if("own").alias("own"), F.count("key").alias("all"))
+        rows, pairs = cells.agg(F.sum("own"), F.sum(F.col("own") * F.col("all"))).first()
+        assert rows == size and pairs <= 600 * size
+    copies = nearest_rows(df, "id", "v", 3, block=100, orders=2).where("id < 6000").selectExpr("count(*)", "max(distance)").first()
+    assert tuple(copies) == (18000, 0.0)
+
+
 def test_few_or_no_rows(spark):
     df = spark.createDataFrame([(1, [0.0]), (2, [3.0])], "id long, v array<double>")
     assert sorted(tuple(r) for r in nearest_rows(df, "id", "v", 5).collect()) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
