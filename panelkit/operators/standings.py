@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bands per group, found in two steps of STEP comparisons each.
@@ -52,6 +52,44 @@ def standings(df: DataFrame, by: Sequence[str], amount: str) -> DataFrame:
     )
 
 
+def row_standings(df: DataFrame, by: str, amount: Column) -> DataFrame:
+    """Add each row's place in its ``by`` group: ``ahead`` (rows with a larger amount), ``reached`` and ``total``.
+
+    ``reached`` sums the amounts that are as large or larger, ``total`` all of
+    them, exactly.  ``amount`` is a whole number, never NULL; ``by`` is never
+    NULL and has few values.  Each row is moved once.  An amount that very many
+    rows share has a band of its own, in which nothing needs sorting, so these
+    rows are spread over tasks.
+    """
+    step, key = STEP // 2, F.col("_amount")  # fewer bands, as every row looks for its own
+    edges = [i / step**2 for i in range(1, step**2)]
+    cuts = df.groupBy(by).agg(F.array_distinct(F.percentile_approx(amount, edges, 10_000)).alias("_cuts"))
+    cuts = cuts.withColumn("_coarse", F.filter("_cuts", lambda cut, i: i % step == step - 1))
+    below = lambda cuts: F.size(F.filter(cuts, lambda cut: cut < key))
+    near = df.withColumn("_amount", amount).join(F.broadcast(cuts), by).withColumn("_from", below(F.col("_coarse")) * step)
+    near = near.withColumn("_below", F.col("_from") + below(F.slice("_cuts", F.col("_from") + 1, step - 1)))
+    alone = F.coalesce(F.get("_cuts", F.col("_below")) == key, F.lit(False)).cast("int")
+    banded = near.select(*df.columns, (F.col("_below") * 2 + alone).alias("_band"))
+    whole = amount.cast("decimal(38,0)")
+    bands = banded.groupBy(by, "_band").agg(F.count(F.lit(1)).alias("_n"), F.sum(whole).alias("_t"))
+    above = Window.partitionBy(by).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    before = bands.select(
+        by,
+        "_band",
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_n"),
+        F.coalesce(F.sum("_t").over(above), F.lit(0)).alias("_before"),
+        "_t",
+        F.sum("_t").over(Window.partitionBy(by)).alias("total"),
+    )
+    alike = F.col("_band") % 2 == 1
+    part = F.when(alike, F.pmod(F.xxhash64(*df.columns), F.lit(BANDS))).otherwise(0)
+    spread = banded.repartition(by, "_band", part).withColumn("_part", part)
+    within = Window.partitionBy(by, "_band", "_part").orderBy(amount.desc())
+    placed = spread.withColumn("_rank", F.rank().over(within)).withColumn("_sum", F.sum(whole).over(within))
+    reached = F.col("_before") + F.when(alike, F.col("_t")).otherwise(F.col("_sum"))
+    return placed.join(F.broadcast(before), [by, "_band"]).select(*df.columns, (F.col("_n") + F.col("_rank") - 1).alias("ahead"), reached.alias("reached"), "total")
+
+
 def nth_smallest(df: DataFrame, amount: str, n: int):
     """The ``n``-th smallest amount, counted from 1 with repeats."""
     ahead = df.count() - n

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.reshape import stack_indicators
-from panelkit.operators.standings import standings
+from panelkit.operators.standings import row_standings
 from panelkit.plans.health import CURRENT, polarity
 from panelkit.plans.profiles import PANEL_QUALITY_GATE_SQL, panel_quality_gate
 from panelkit.plans.sqltext import cents, round_ratio
@@ -75,19 +75,17 @@ def burden(rows: DataFrame, directions: DataFrame) -> DataFrame:
     cells = [F.struct(F.lit(c).alias("indicator"), F.col(c).alias("value"), F.col(weight_of(c)).alias("population")) for c in INDICATORS]
     long = rows.select(CODE, STATE, F.inline(F.array(*cells))).where(F.col("value").between(0, 100) & (F.col("population") > 0))
     hundredths = (F.col("value") * 100).cast("long")
-    affected = F.col("population") * F.when(F.col("higher"), 10_000 - hundredths).otherwise(hundredths)
-    found = long.join(F.broadcast(directions), "indicator").select("indicator", CODE, STATE, "population", affected.alias("amount"))
-    places = standings(found.select("indicator", "amount"), ["indicator"], "amount")
-    totals = found.groupBy("indicator").agg(F.sum(F.col("amount").cast("decimal(38,0)")).alias("total"))  # one row per indicator
-    reached = F.col("ahead_total") + F.col("amount") * F.col("rows")
-    return found.join(places, ["indicator", "amount"]).join(F.broadcast(totals), "indicator").select(
+    part = F.when(F.col("higher"), 10_000 - hundredths).otherwise(hundredths)  # of ten thousand people
+    found = long.join(F.broadcast(directions), "indicator").select("indicator", CODE, STATE, "population", part.cast("int").alias("part"))
+    amount = F.col("population") * F.col("part")
+    return row_standings(found, "indicator", amount).select(
         "indicator",
         CODE,
         STATE,
         "population",
-        F.expr("(amount + 5000) div 10000").alias("affected"),
+        F.expr("(population * part + 5000) div 10000").alias("affected"),
         (F.col("ahead") + 1).alias("burden_rank"),
-        F.when(F.col("total") > 0, reached.cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
+        F.when(F.col("total") > 0, F.col("reached").cast("double") / F.col("total").cast("double")).alias("cumulative_share"),
     )
 
 

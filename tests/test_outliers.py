@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.outliers import unusual_rows
-from panelkit.operators.standings import nth_smallest, standings
+from panelkit.operators.standings import nth_smallest, row_standings, standings
 
 
 def _found(spark, x):
@@ -62,3 +62,16 @@ def test_standings_equal_a_plain_count(spark, kind):
     assert not got
     ordered = sorted(v for _, v in rows)
     assert [nth_smallest(df, "v", n) for n in (1, 1500, 3000)] == [ordered[0], ordered[1499], ordered[-1]]
+
+
+def test_standings_of_rows_move_each_row_once(spark):
+    rng = np.random.default_rng(6)
+    rows = [("ab"[i % 2], i, int(v)) for i, v in enumerate(np.where(rng.random(4000) < 0.3, 7, rng.integers(0, 900, 4000)))]
+    out = row_standings(spark.createDataFrame(rows, "g string, id long, v long"), "g", F.col("v") * 2)
+    got = {r.id: (r.ahead, int(r.reached), int(r.total)) for r in out.collect()}
+    for g in "ab":
+        mine = np.array([v for h, _, v in rows if h == g])
+        for _, i, v in (r for r in rows if r[0] == g):
+            assert got[i] == ((mine > v).sum(), 2 * mine[mine >= v].sum(), 2 * mine.sum())
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert len(got) == 4000 and plan.count("RepartitionBy") + plan.count("Exchange") == 1 and "SortMergeJoin" not in plan
