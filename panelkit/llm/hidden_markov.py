@@ -87,12 +87,16 @@ class HiddenMarkov:
 
     def expected_pair_counts(self, first: np.ndarray, second: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One expectation step over pairs of neighbouring symbols and how often each occurs: start, move and symbol counts."""
-        before, after = self.start * self.shown[first], self.shown[second]
-        ahead = before @ self.moves
-        after *= (times / (ahead * after).sum(1))[:, None]
-        earlier, later = before * (after @ self.moves.T), ahead * after
-        counts = np.stack([np.bincount(x, w[:, s], len(self.shown)) for s in range(len(self.start)) for x, w in ((first, earlier), (second, later))], axis=1)
-        return earlier.sum(0), before.T @ after * self.moves, counts[:, ::2] + counts[:, 1::2]
+        before = self.start * self.shown
+        ahead, shown = np.ascontiguousarray((before @ self.moves).T), np.ascontiguousarray(self.shown.T)  # by state, as pairs are many
+        weight = np.zeros(len(first))
+        for a, b in zip(ahead, shown):
+            weight += a[first] * b[second]
+        weight = times / weight
+        after = np.stack([np.bincount(first, b[second] * weight, len(before)) for b in shown], axis=1)
+        later = np.stack([np.bincount(second, a[first] * weight, len(before)) for a in ahead], axis=1) * self.shown
+        earlier = before * (after @ self.moves.T)
+        return earlier.sum(0), before.T @ after * self.moves, earlier + later
 
     @staticmethod
     def from_counts(start: np.ndarray, moves: np.ndarray, shown: np.ndarray, usual: np.ndarray, prior: float) -> HiddenMarkov:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import for_tasks, materialised, pieces
+from panelkit.llm.common import for_tasks, materialised, packed_binary, pieces
 from panelkit.llm.hidden_markov import HiddenMarkov
 from panelkit.llm.vector_blocks import matrix
 
@@ -26,10 +25,10 @@ UNSEEN = 0.1
 STRETCH, AT_ONCE = 512, 1 << 18
 #: Steps over pairs of neighbouring symbols before the one over whole texts, and pseudo-tokens that every state shows as the whole corpus does.
 PAIR_STEPS, PRIOR = 24, 50.0
-#: Tasks of a step over pairs, at most.
-PAIR_TASKS = 12
-#: Arrow types of the rows that texts and their rare words become.
-KINDS = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.float64(), pa.float64()]
+#: Tasks of a step over pairs, at most, and the pairs for each; a task sends counts of all symbols.
+PAIR_TASKS, TASK_PAIRS = 12, 1 << 21
+#: First symbols whose pairs are added up together, and pairs learnt at once.
+BAND, BLOCK = 64, 1 << 18
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -39,6 +38,15 @@ def tokens(text: bytes | None) -> list[bytes]:
     return words
 
 
+def all_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What ``tokens`` finds in many texts: the distinct words, each token's place among them, and how many each text has."""
+    bare = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+    ended = pc.binary_join_element_wise(bare, pc.if_else(pc.equal(bare, ""), "", " "), "")  # what follows the last space is the end
+    split = pc.ascii_split_whitespace(ended)
+    found = split.flatten().dictionary_encode()
+    return found.dictionary.view(pa.binary()), np.asarray(found.indices), np.asarray(pc.list_value_length(split))
+
+
 @dataclass(frozen=True)
 class Symbols:
     """What tasks know of the words, and the hidden Markov model over their symbols.
@@ -57,22 +65,25 @@ class Symbols:
     mass: np.ndarray
     hidden: HiddenMarkov
 
-    @cached_property
-    def common(self) -> dict[bytes, int]:
-        return {w: i for i, w in enumerate(self.words.to_pylist())}
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
+    def numbers(self, words: pa.Array | list[bytes]) -> np.ndarray:
         """Each word's number among the common ones, or -1."""
-        return np.fromiter((self.common.get(w, -1) for w in words), np.int64, len(words))
+        found = pc.index_in(words if isinstance(words, pa.Array) else pa.array(words, pa.binary()), self.words)
+        return np.asarray(found.fill_null(-1)).astype(np.int64)
 
-    def symbols(self, words: list[bytes], numbers: np.ndarray) -> np.ndarray:
+    def symbols(self, words: pa.Array | list[bytes], numbers: np.ndarray) -> np.ndarray:
         """Each word's symbol: its own, or that of its last three bytes."""
         out = numbers.copy()
         shared = np.flatnonzero((numbers < 0) | (numbers >= self.own))
-        endings = len(self.mass) - self.own
-        out[shared] = [self.own + crc32(words[i][-3:]) % endings for i in shared.tolist()]
+        last = pc.binary_slice((words if isinstance(words, pa.Array) else pa.array(words, pa.binary())).take(pa.array(shared)), -3).dictionary_encode()
+        endings = np.array([crc32(e) for e in last.dictionary.to_pylist()], np.int64) % (len(self.mass) - self.own)
+        out[shared] = self.own + endings[np.asarray(last.indices)]
         return out
 
+    def encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all texts, one after the other, and how many each text has."""
+        words, places, lengths = all_tokens(texts)
+        return self.symbols(words, self.numbers(words))[places], lengths
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -88,15 +99,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, n)``: how often each token occurs in the binary column ``text``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        counts = pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64())})
+        waiting, held = [counts], 0
         for batch in pieces(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                counts.update(tokens(text))
-            if len(counts) > 500_000:
-                yield rows()
-                counts.clear()
-        yield rows()
+            words, places, _ = all_tokens(batch.column("text"))
+            waiting.append(pa.table({"word": words, "n": np.bincount(places, minlength=len(words))}))
+            if (held := held + len(words)) > 1 << 20:
+                counts = pa.concat_tables(waiting).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+                waiting, held = [counts], 0
+                if len(counts) > 500_000:
+                    yield from counts.to_batches()
+                    waiting = [counts.slice(0, 0)]
+        yield from pa.concat_tables(waiting).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
 
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -109,27 +123,17 @@ def _trained(texts: DataFrame, model: Symbols) -> Symbols:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent()
         totals = np.zeros((size + 1 + states, states))  # shown symbols, the first state, moves from each state
-        waiting: list[np.ndarray] = []
-
-        def learn() -> None:
-            start, moves, found, counts = fitted.hidden.expected_counts(np.concatenate(waiting), np.array([len(w) for w in waiting]))
-            totals[found] += counts
-            totals[size] += start
-            totals[size + 1 :] += moves
-            waiting.clear()
-
-        held = 0
         for batch in pieces(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                words = tokens(text)
-                symbols = fitted.symbols(words, fitted.numbers(words))
-                for at in range(0, len(symbols), STRETCH):
-                    waiting.append(symbols[at : at + STRETCH])
-                    if (held := held + len(waiting[-1])) > AT_ONCE:
-                        learn()
-                        held = 0
-        if waiting:
-            learn()
+            symbols, lengths = fitted.encoded(batch.column("text"))
+            parts = -(-lengths // STRETCH)
+            stretches = np.full(parts.sum(), STRETCH)
+            stretches[np.cumsum(parts) - 1] = lengths - (parts - 1) * STRETCH
+            ends = np.cumsum(stretches)
+            for group in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // AT_ONCE)) + 1):
+                start, moves, found, counts = fitted.hidden.expected_counts(symbols[ends[group[0]] - stretches[group[0]] : ends[group[-1]]], stretches[group])
+                totals[found] += counts
+                totals[size] += start
+                totals[size + 1 :] += moves
         used = np.flatnonzero(totals.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(list(totals[used]), pa.list_(pa.float64()))], ["place", "counts"])
 
@@ -148,8 +152,13 @@ def _summed(found: DataFrame, model: Symbols) -> Symbols:
 
 
 def symbol_pairs(texts: DataFrame, model: Symbols) -> DataFrame:
-    """``(pair, n)``: how often each symbol follows each other one; the end comes before a text's first word."""
+    """``(pair, n)``: how often each symbol follows each other one; the end comes before a text's first word.
+
+    Tasks send the pairs of each band of first symbols as one row: the gaps
+    between them in order, and their counts.  Bands are added up one at a time.
+    """
     size, sent = len(model.mass), for_tasks(texts, model)
+    width = size * BAND
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent()
@@ -158,52 +167,76 @@ def symbol_pairs(texts: DataFrame, model: Symbols) -> DataFrame:
         def counted() -> pa.RecordBatch:
             pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
             waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
+            bands, cells = np.divmod(pairs, width)
+            starts = np.flatnonzero(np.diff(bands, prepend=-1))
+            gaps = np.diff(cells, prepend=0)
+            gaps[starts] = cells[starts]
+            sizes = np.diff(starts, append=len(pairs))
+            columns = [pa.array(bands[starts], pa.int32()), *(packed_binary(x.astype(np.uint32), sizes, 4) for x in (gaps, n))]
+            return pa.RecordBatch.from_arrays(columns, ["band", "gaps", "n"])
 
         held = 0
         for batch in pieces(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                words = tokens(text)
-                symbols = fitted.symbols(words, fitted.numbers(words))
-                waiting.append(np.roll(symbols, 1) * size + symbols)
-                held += len(symbols)
-            if held > 1 << 23:
+            symbols, lengths = fitted.encoded(batch.column("text"))
+            before, ends = np.roll(symbols, 1), np.cumsum(lengths)
+            before[ends - lengths] = symbols[ends - 1]
+            waiting.append(before * size + symbols)
+            if (held := held + len(symbols)) > 1 << 22:
                 yield counted()
                 held = 0
         if waiting:
             yield counted()
 
-    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width, np.int64)
+        for batch in batches:
+            for gaps, n in zip(batch.column("gaps"), batch.column("n")):
+                total[np.cumsum(np.frombuffer(gaps.as_buffer(), np.uint32), dtype=np.int64)] += np.frombuffer(n.as_buffer(), np.uint32)
+        cells = np.flatnonzero(total)
+        yield from pa.table({"pair": cells + key[0].as_py() * width, "n": total[cells]}).to_batches(1 << 16)
 
+    return texts.mapInArrow(run, "band int, gaps binary, n binary").groupBy("band").applyInArrow(added, "pair long, n long")
 
-def _trained_on_pairs(pairs: DataFrame, model: Symbols) -> Symbols:
-    """One step over the pairs of the whole corpus."""
-    size, sent = len(model.mass), for_tasks(pairs, model.hidden)
+
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """The pairs in few rows, which every step reads again: ``pairs`` and ``n``, each joined 64-bit integers."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hidden = sent()
-        totals = np.zeros((size + 1 + len(hidden.start), len(hidden.start)))
         waiting: list[pa.RecordBatch] = []
 
-        def learn() -> None:
+        def block() -> pa.RecordBatch:
             found = pa.Table.from_batches(waiting)
-            first, second = np.divmod(found.column("pair").to_numpy(), size)
-            start, moves, shown = hidden.expected_pair_counts(first, second, found.column("n").to_numpy())
-            totals[:size] += shown
-            totals[size] += start
-            totals[size + 1 :] += moves
             waiting.clear()
+            return pa.RecordBatch.from_arrays([packed_binary(found.column(c).to_numpy(), np.array([len(found)]), 8) for c in ("pair", "n")], ["pairs", "n"])
 
         for batch in batches:
             waiting.append(batch)
-            if sum(b.num_rows for b in waiting) > 1 << 17:
-                learn()
+            if sum(b.num_rows for b in waiting) >= BLOCK:
+                yield block()
         if waiting:
-            learn()
+            yield block()
+
+    return pairs.mapInArrow(run, "pairs binary, n binary")
+
+
+def _trained_on_pairs(blocks: DataFrame, model: Symbols) -> Symbols:
+    """One step over the pairs of the whole corpus."""
+    size, sent = len(model.mass), for_tasks(blocks, model.hidden)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hidden = sent()
+        totals = np.zeros((size + 1 + len(hidden.start), len(hidden.start)))
+        for batch in batches:
+            for pairs, n in zip(batch.column("pairs"), batch.column("n")):
+                first, second = np.divmod(np.frombuffer(pairs.as_buffer(), np.int64), size)
+                start, moves, shown = hidden.expected_pair_counts(first, second, np.frombuffer(n.as_buffer(), np.int64))
+                totals[:size] += shown
+                totals[size] += start
+                totals[size + 1 :] += moves
         used = np.flatnonzero(totals.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(list(totals[used]), pa.list_(pa.float64()))], ["place", "counts"])
 
-    return _summed(pairs.mapInArrow(run, "place int, counts array<double>"), model)
+    return _summed(blocks.mapInArrow(run, "place int, counts array<double>"), model)
 
 
 def fit_text_model(documents: DataFrame, states: int = 16, own_words: int = 1 << 14, endings: int = 1 << 10, common_words: int = 1 << 17, text_column: str = "text") -> TextModel:
@@ -242,9 +275,11 @@ def fit_text_model(documents: DataFrame, states: int = 16, own_words: int = 1 <<
     hidden = HiddenMarkov.from_counts(np.ones(states), np.ones((states, states)) + states * np.eye(states), apart, usual, 1e-4)
     symbols = Symbols(known, seen, own, mass, hidden)
     if ended:
-        pairs = materialised(symbol_pairs(texts, symbols)).coalesce(PAIR_TASKS)  # each task sends counts of all symbols
+        blocks = materialised(_in_blocks(symbol_pairs(texts, symbols)))
+        found = blocks.agg(F.sum(F.octet_length("n"))).first()[0] // 8
+        blocks = blocks.coalesce(min(PAIR_TASKS, found // TASK_PAIRS + 1))
         for _ in range(PAIR_STEPS):
-            symbols = _trained_on_pairs(pairs, symbols)
+            symbols = _trained_on_pairs(blocks, symbols)
         symbols = _trained(texts, symbols)
     return TextModel(counts, total, distinct, symbols)
 
@@ -264,29 +299,31 @@ def text_likelihoods(documents: DataFrame, model: TextModel, id_column: str = "d
     """
     total = float(np.log10(model.total + UNSEEN * (model.distinct + 1)))
     sent = for_tasks(documents, model.symbols)
+    names = ["id", "digest", "word", "times", "copies", "tokens", "known", "base", "score"]
+
+    def rows(batch: pa.RecordBatch, words: pa.Array, *numbers: np.ndarray | int) -> pa.RecordBatch:
+        columns = [pa.array(np.broadcast_to(x, len(words)).astype(t)) for x, t in zip(numbers, [np.int64] * 4 + [np.float64] * 2)]
+        return pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), words, *columns], names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent()
         alone, weight = np.log10(fitted.seen + UNSEEN), np.log10(fitted.mass)
-        names = ["id", "digest", "word", "times", "copies", "tokens", "known", "base", "score"]
         for batch in pieces(batches, "text"):
-            keys = list(zip(batch.column("id").to_pylist(), batch.column("digest").to_pylist()))
-            rows, chains = [], []
-            for key, text in zip(keys, batch.column("text").to_pylist()):
-                words = tokens(text)
-                numbers = fitted.numbers(words)
-                chains.append(fitted.symbols(words, numbers))
-                rare = np.flatnonzero(numbers < 0)
-                common = numbers[numbers >= 0]
-                within = alone[common[common >= fitted.own]].sum() - weight[chains[-1][chains[-1] >= fitted.own]].sum()
-                # No word holds a space, so a text's own row meets none in the table, and such rows spread over tasks.
-                rows.append([*key, b" %d" % key[1], 0, 1, len(words), int((fitted.seen[common] > 0).sum()), alone[common].sum() - len(words) * total, within])
-                rows += [[*key, word, times, 0, 0, 0, 0.0, 0.0] for word, times in Counter(words[i] for i in rare.tolist()).items()]
-            scores = iter(fitted.hidden.log10_likelihood(np.concatenate(chains), np.array([len(c) for c in chains])).tolist())
-            for row in rows:
-                if row[4]:
-                    row[8] += next(scores)
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), KINDS)], names)
+            words, places, lengths = all_tokens(batch.column("text"))
+            numbers = fitted.numbers(words)
+            symbols = fitted.symbols(words, numbers)
+            common, texts = numbers >= 0, np.repeat(np.arange(len(lengths)), lengths)
+            share = np.where(common, alone[numbers], 0.0)
+            inside = np.where(symbols >= fitted.own, share - weight[symbols], 0.0)  # a word's part of the symbol it shares
+            known, base, within = (np.bincount(texts, x[places], len(lengths)) for x in (common & (fitted.seen[numbers] > 0), share, inside))
+            score = within + fitted.hidden.log10_likelihood(symbols[places], lengths)
+            # No word holds a space, so a text's own row meets none in the table, and such rows spread over tasks.
+            own = pa.array([b" %d" % d for d in batch.column("digest").to_pylist()], pa.binary())
+            yield rows(batch, own, 0, 1, lengths, known, base - lengths * total, score)
+            rare = np.flatnonzero(~common[places])
+            found, times = np.unique(texts[rare] * len(words) + places[rare], return_counts=True)
+            of, word = np.divmod(found, len(words))
+            yield rows(batch.select(["id", "digest"]).take(pa.array(of)), words.take(pa.array(word)), times, 0, 0, 0, 0, 0)
 
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("digest"), F.col(text_column).cast("binary").alias("text"))
     found = texts.mapInArrow(run, "id long, digest long, word binary, times long, copies long, tokens long, known long, base double, score double")

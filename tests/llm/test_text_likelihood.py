@@ -7,10 +7,11 @@ from itertools import product
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made import documents, odd_texts, words
 from panelkit.llm.hidden_markov import HiddenMarkov
-from panelkit.llm.text_likelihood import fit_text_model, symbol_pairs, text_likelihoods, tokens
+from panelkit.llm.text_likelihood import all_tokens, fit_text_model, symbol_pairs, text_likelihoods, tokens
 from pyspark.sql import functions as F
 
 
@@ -60,6 +61,14 @@ def test_long_sequences_do_not_underflow(model):
     assert np.isfinite(part) and part < -3000
 
 
+def test_many_texts_are_split_like_single_ones():
+    texts = [b" a\x0bB \t\r\n c\x1c d\xc2\xa0e\xc2\x85F \x00 g ", None, b"", b" \n", b"\xff\xfe Z\xff", b"b  A"]  # made up, partly no UTF-8
+    found, places, lengths = all_tokens(pa.array(texts, pa.binary())[1:])
+    assert [found[i].as_py() for i in places] == [w for t in texts[1:] for w in tokens(t)]
+    assert lengths.tolist() == [len(tokens(t)) for t in texts[1:]]
+    assert [w.as_py() for w in all_tokens(pa.array(texts[:1]))[0]] == tokens(texts[0])
+
+
 def two_languages(n: int, seed: int) -> list[str]:
     """Made-up texts in one of two languages, whose words end differently."""
     return [" ".join(w + ("xa" if i % 2 else "yo") for w in words(seed + i, 40)) for i in range(n)]
