@@ -91,6 +91,15 @@ def test_types_are_numbered_by_size(spark):
     assert max(r.distance for r in out) < 1e-6
 
 
+def test_more_starts_do_not_read_the_table_more_often(spark):
+    df = spark.createDataFrame([(i, [float(i % 4 * 10), float(i % 3)]) for i in range(200)], "id long, v array<double>")
+    spark.sparkContext.setJobGroup("types", "ten starts")
+    assert typed_rows(df, "id", "v", 4, starts=10).count() == 200
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("types")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 40
+
+
 def test_district_types_are_as_close_as_the_best_of_many_starts(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     profiles = {r.district_code: r.z for r in current_profiles(spark, data_dir).collect()}
